@@ -37,6 +37,7 @@ from pyspark.sql.types import (
 
 from claustro import schemas
 from claustro.functions.expr import clamp
+from claustro.session import shared_dir
 
 DEC = "decimal(38,9)"
 
@@ -208,12 +209,18 @@ def _raw_list(path: str, names: list[str]) -> str:
 
 
 def parse_submission_documents(raw: DataFrame, seq_col: str = "submission_seq",
-                               payload_col: str = "payload") -> DataFrame:
+                               payload_col: str = "payload", materialize: bool = True) -> DataFrame:
     """Typed documents of raw submissions, one per distinct sequence number.
 
     Output columns: seq, schema_error, universidad_siglas, anio, anio_overflow,
     fecha_corte, rei (struct of the twelve measures), rei_overflow, unidades,
     externos, internos. Rows repeated whole (same sequence number) count once.
+
+    The parse is a very wide expression, and every later step refers to the
+    document arrays several times. With materialize (the default) the
+    documents are checkpointed to the shared checkpoint folder, so later
+    steps read stored documents instead of re-planning the parse into each
+    reference.
     """
     src = raw.dropDuplicates([seq_col]).select(
         F.col(seq_col).alias("seq"),
@@ -257,19 +264,23 @@ def parse_submission_documents(raw: DataFrame, seq_col: str = "submission_seq",
         f"transform(_ext, x -> {_project_sql('x')}) AS externos",
         f"transform(_int, x -> {_project_sql('x')}) AS internos",
     )
-    return typed.selectExpr(
+    docs = typed.selectExpr(
         "seq",
         "NOT coalesce(_header_ok AND NOT exists(unidades, u -> u.error) AND NOT exists(externos, p -> p.error) "
         "AND NOT exists(internos, p -> p.error), false) AS schema_error",
         "universidad_siglas", "anio", "anio_overflow", "fecha_corte", "rei", "rei_overflow",
         "unidades", "externos", "internos",
     )
+    if materialize:
+        shared_dir(docs.sparkSession)
+        docs = docs.checkpoint()
+    return docs
 
 
 def parse_submissions(raw: DataFrame) -> DataFrame:
     """Per distinct submission: schema_error and, when well formed, the
     acronym, year, cut-off date and number of units and projects."""
-    docs = parse_submission_documents(raw)
+    docs = parse_submission_documents(raw, materialize=False)
     ok = ~F.col("schema_error")
     return docs.select(
         F.col("seq").alias("submission_seq"),

@@ -17,13 +17,8 @@ from claustro.sources.tables import read_input, read_stored
 
 
 def _docs(spark, folder):
-    """Parsed submission documents, checkpointed.
-
-    The parse is a large expression; checkpointing writes the documents once
-    to the shared checkpoint folder so every later use reads them instead of
-    re-planning and re-evaluating the parse.
-    """
-    return documents.parse_submission_documents(read_input(spark, folder, "submissions")).checkpoint()
+    """Parsed submission documents (materialised by the parser)."""
+    return documents.parse_submission_documents(read_input(spark, folder, "submissions"))
 
 
 def _well_formed(spark, folder):
@@ -139,32 +134,38 @@ def submission_staff_warnings_job(spark, folder):
 
 def run_ingest(spark: SparkSession, docs: DataFrame, tables: dict[str, DataFrame], out_root: str,
                now: dt.datetime | None = None, form_blocked=None,
-               seq_name: str = "submission_seq") -> DataFrame:
-    """Classify documents against the stored tables, append the created rows
+               seq_name: str = "submission_seq", id_tables: dict[str, DataFrame] | None = None,
+               mode: str = "errorifexists", path_of=None) -> DataFrame:
+    """Classify documents against the stored tables, write the created rows
     under out_root/<table> and return the outcomes written to out_root/outcomes.
 
     The classified batch is written once as a table (cutting its lineage, so
     lost executors recompute nothing upstream) and the four outputs are read
-    from it.
+    from it. id_tables, when given, are the tables new ids are numbered
+    after (a stream numbers after the tables as they were at its start).
+    mode "overwrite" makes a retried batch replace its own output, and
+    path_of(name) places each output (default out_root/name).
     """
+    path_of = path_of or (lambda name: f"{out_root}/{name}")
     now_col = F.lit(now or dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
     classified = ingest.classify(docs, tables["universities"], tables["annual_records"], form_blocked)
+    ids_from = id_tables or tables
     rei_base, child_base = ingest.id_bases(
-        tables["annual_records"], tables["research_units"], tables["research_projects"]
+        ids_from["annual_records"], ids_from["research_units"], ids_from["research_projects"]
     )
     with_ids = ingest.assign_ids(classified, rei_base, child_base)
     keep = ["seq", "status", "rei_id", "child_base", "cat_id", "anio", "fecha_corte", "rei",
             "unidades", "externos", "internos"]
-    with_ids.select(*keep).write.parquet(f"{out_root}/_classified")
-    batch = spark.read.parquet(f"{out_root}/_classified")
+    with_ids.select(*keep).write.mode(mode).parquet(path_of("_classified"))
+    batch = spark.read.parquet(path_of("_classified"))
     records, units, projects = ingest.stored_rows(batch, now_col)
-    sinks.write_table("annual_records", records, f"{out_root}/annual_records", mode="append")
+    sinks.write_table("annual_records", records, path_of("annual_records"), mode=mode)
     year = batch.select(F.col("rei_id").alias("_r"), ingest._int(F.col("anio")).alias(sinks.YEAR))
     for name, df, parent in (("research_units", units, "uni_rei_id"), ("research_projects", projects, "pry_rei_id")):
         with_year = df.join(year, df[parent] == year["_r"], "inner").drop("_r")
-        sinks.write_table(name, with_year, f"{out_root}/{name}", mode="append")
-    batch.select(F.col("seq").alias(seq_name), "status", "rei_id").write.parquet(f"{out_root}/outcomes")
-    return spark.read.parquet(f"{out_root}/outcomes")
+        sinks.write_table(name, with_year, path_of(name), mode=mode)
+    batch.select(F.col("seq").alias(seq_name), "status", "rei_id").write.mode(mode).parquet(path_of("outcomes"))
+    return spark.read.parquet(path_of("outcomes"))
 
 
 def appended_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:

@@ -29,7 +29,7 @@ def test_statuses_match_brute_force(spark, folder_name):
     folder = os.path.join(data_root(), folder_name)
     expected, _ = _expected(folder)
     t = read_stored(spark, folder)
-    docs = documents.parse_submission_documents(read_input(spark, folder, "submissions")).checkpoint()
+    docs = documents.parse_submission_documents(read_input(spark, folder, "submissions"))
     got = {r["seq"]: r["status"] for r in
            ingest.classify(docs, t["universities"], t["annual_records"]).select("seq", "status").collect()}
     assert got == expected
