@@ -1,19 +1,23 @@
 """Substring search over the research units, for many logged searches at once.
 
-Comparing every search with every unit would be a cross product. Instead:
+Comparing every search with every unit would be a cross product whose size
+is searches x units. Instead the work is driven by n-grams (substrings of a
+few characters):
 
 * unit texts (acronym, name, fields, area joined by single spaces, lower
-  case) are grouped, so repeated texts are matched once and weighted by
-  their unit count;
-* each distinct text is indexed by its distinct substrings of 1 to 3
-  characters (an n-gram index, built with array functions in the JVM);
-* a query of at most 3 characters is itself an index key: its count is an
-  equi-join and a sum, with no verification needed;
-* a longer query is joined only through its rarest 3-gram, giving a small
-  candidate set that is then verified with an exact substring test.
-
-Every step is an equi-join or an aggregation on a key. Hot n-grams are a
-skew risk on the index side; adaptive execution splits those partitions.
+  case) are grouped, so a repeated text is matched once and weighted by its
+  number of units;
+* a query of at most 3 characters occurs in a text exactly when it is one
+  of the text's distinct 1-, 2- or 3-grams: its count is an equi-join on the
+  gram and a sum, with no verification;
+* a longer query can only occur in texts that contain its rarest 3-gram:
+  those texts are its candidates, and an exact substring test on them gives
+  the count.
+
+Text n-grams are kept only when some query uses them (a semi-join against
+the queries' own grams) before anything is shuffled, so the shuffled data
+grows with what is searched for, not with every gram of every text. Every
+step is an equi-join or a map-side-combined aggregation.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claustro.functions.expr import unicode_trim
+from claustro.session import shared_dir
 
 GRAM = 3
 
@@ -55,47 +60,49 @@ def _grams(col, k: int):
     n = F.length(col) - F.lit(k - 1)
     return F.when(
         n > 0,
-        F.array_distinct(
-            F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(col, i, F.lit(k)))
-        ),
+        F.array_distinct(F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(col, i, F.lit(k)))),
     ).otherwise(F.array().cast("array<string>"))
 
 
-def _gram_index(texts: DataFrame) -> DataFrame:
-    """(gram, text_id, n_units) for every distinct 1-, 2- and 3-gram of every text."""
-    return texts.select(
-        "text_id",
-        "n_units",
-        F.explode(F.array_union(F.array_union(_grams(F.col("text"), 1), _grams(F.col("text"), 2)),
-                                _grams(F.col("text"), GRAM))).alias("gram"),
-    )
-
-
 def search_counts(queries: DataFrame, texts: DataFrame) -> DataFrame:
     """(q, n_matches) for each distinct normalised query q (null for blank)."""
-    index = _gram_index(texts)
     total = texts.agg(F.sum("n_units").alias("n")).select(F.coalesce("n", F.lit(0)).cast("bigint")).scalar()
-
     blank = queries.where(F.col("q").isNull()).select("q", total.alias("n_matches"))
 
+    # Short queries: a text matches when q is one of its 1-, 2- or 3-grams.
     short = queries.where(F.col("q").isNotNull() & (F.length("q") <= GRAM))
-    short_counts = short.join(index, F.col("q") == F.col("gram"), "left").groupBy("q").agg(
-        F.coalesce(F.sum("n_units"), F.lit(0)).cast("bigint").alias("n_matches")
+    # Gram lengths actually asked for (at most three values): texts are cut
+    # only into those.
+    lengths = sorted(r[0] for r in short.select(F.length("q")).distinct().collect())
+    all_grams = F.array().cast("array<string>")
+    for k in lengths:
+        all_grams = F.array_union(all_grams, _grams(F.col("text"), k))
+    short_hits = (
+        texts.select("n_units", F.explode(all_grams).alias("q"))
+        .join(short, "q", "left_semi")
+        .groupBy("q").agg(F.sum("n_units").cast("bigint").alias("n_matches"))
+    )
+    short_counts = short.join(short_hits, "q", "left").select(
+        "q", F.coalesce("n_matches", F.lit(0)).cast("bigint").alias("n_matches")
     )
 
+    # Long queries: candidates share the query's rarest 3-gram; verify exactly.
     long = queries.where(F.length("q") > GRAM)
     q_grams = long.select("q", F.explode(_grams(F.col("q"), GRAM)).alias("gram"))
-    gram_freq = index.where(F.length("gram") == GRAM).groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    text_grams = texts.select("text_id", F.explode(_grams(F.col("text"), GRAM)).alias("gram")).join(
+        q_grams.select("gram").distinct(), "gram", "left_semi"
+    )
+    freq = text_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
     rarest = (
-        q_grams.join(gram_freq, "gram", "left")
+        q_grams.join(freq, "gram", "left")
         .groupBy("q")
         .agg(F.min_by("gram", F.struct(F.coalesce(F.col("df"), F.lit(0)), F.col("gram"))).alias("gram"))
     )
-    candidates = rarest.join(index.select("gram", "text_id"), "gram", "inner").join(
-        texts, "text_id", "inner"
-    )
-    verified = candidates.where(F.instr(F.col("text"), F.col("q")) > 0).groupBy("q").agg(
-        F.sum("n_units").cast("bigint").alias("n_matches")
+    verified = (
+        rarest.join(text_grams, "gram", "inner")
+        .join(texts, "text_id", "inner")
+        .where(F.instr(F.col("text"), F.col("q")) > 0)
+        .groupBy("q").agg(F.sum("n_units").cast("bigint").alias("n_matches"))
     )
     long_counts = long.join(verified, "q", "left").select(
         "q", F.coalesce("n_matches", F.lit(0)).cast("bigint").alias("n_matches")
@@ -113,7 +120,11 @@ def search_units(searches: DataFrame, units: DataFrame, records: DataFrame,
                  universities: DataFrame) -> DataFrame:
     """Per distinct search_id, the number of searchable units matching its text."""
     s = searches.dropDuplicates(["search_id"]).select("search_id", normalise_query(F.col("query_text")).alias("q"))
-    counts = search_counts(s.select("q").distinct(), unit_texts(units, records, universities))
+    # The distinct texts feed four branches; checkpointing them (to the
+    # shared checkpoint folder) computes the three-table join once.
+    shared_dir(searches.sparkSession)
+    texts = unit_texts(units, records, universities).checkpoint()
+    counts = search_counts(s.select("q").distinct(), texts)
     return s.join(counts, s["q"].eqNullSafe(counts["q"]), "left").select(
         "search_id", F.coalesce(F.col("n_matches"), F.lit(0)).cast("bigint").alias("n_matches")
     )

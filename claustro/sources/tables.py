@@ -37,16 +37,21 @@ def _check_schema(found, declared, path: str) -> None:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 
 
+_VERIFIED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, folder: str, name: str, verify: bool = True) -> DataFrame:
     """Scan one table with its declared schema.
 
-    verify compares the Parquet footer schema with the declared one first; the
-    footer read touches no row data.
+    verify compares the Parquet footer schema with the declared one first
+    (once per path and session); the footer read touches no row data.
     """
     declared = schemas.ALL_TABLES[name]
     path = table_path(folder, name)
-    if verify:
+    key = (spark.sparkContext.applicationId, path)
+    if verify and key not in _VERIFIED:
         _check_schema(spark.read.parquet(path).schema, declared, path)
+        _VERIFIED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -83,4 +88,7 @@ def read_tables(spark: SparkSession, folder: str) -> DataFrame:
     Every row counts, repeated or not; nothing is filtered or repaired. A file
     whose schema differs from the declared one raises SchemaMismatch.
     """
-    return table_counts(read_stored(spark, folder, verify=True))
+    for name in schemas.STORED_TABLES:
+        _check_schema(spark.read.parquet(table_path(folder, name)).schema, schemas.STORED_TABLES[name],
+                      table_path(folder, name))
+    return table_counts(read_stored(spark, folder, verify=False))
