@@ -425,7 +425,7 @@ def normalize_forms(forms: DataFrame) -> DataFrame:
     )
     return docs.select(
         F.col("seq").alias("entry_seq"),
-        F.col("anio").cast("int").alias("anio"),
+        F.col("anio").try_cast("int").alias("anio"),
         form_date(F.col("fecha_corte_text")).alias("fecha_corte"),
         F.size(F.filter("unidades", lambda u: ~is_inst(u))).alias("n_centros"),
         F.size(F.filter("unidades", is_inst)).alias("n_institutos"),
