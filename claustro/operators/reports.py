@@ -127,21 +127,33 @@ def project_mix(records: DataFrame, projects: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- per request
 
-def _side_kpis(requests, universities, records, units, projects) -> DataFrame:
+def _sides(requests, universities, records, sides):
+    """Resolved request sides: given ones (shared by several reports) or computed."""
+    return sides if sides is not None else retrieve.resolve_sides(requests, universities, records)
+
+
+def _pairs(requests, universities, records, sides):
+    """Request sides that have a record."""
+    if sides is None:
+        return retrieve.select_pairs(requests, universities, records)
+    return sides.where(F.col("rei_id").isNotNull()).select("request_id", "side", "siglas", "anio", "rei_id")
+
+
+def _side_kpis(requests, universities, records, units, projects, sides=None) -> DataFrame:
     """Every requested side (with or without a record) and its record's KPIs."""
-    sides = retrieve.resolve_sides(requests, universities, records)
+    sides = _sides(requests, universities, records, sides)
     kpis = summary.record_kpis(records, units, projects)
     return sides.join(kpis, "rei_id", "left")
 
 
-def compare_universities(requests, universities, records, units, projects) -> DataFrame:
+def compare_universities(requests, universities, records, units, projects, sides=None) -> DataFrame:
     """Headline figures of sides A and B side by side, one row per request.
 
     A side without a record, or an absent B, shows zeros; no_data is set when
     neither side has a record. The two sides are folded into one row by a
     single aggregation on request_id.
     """
-    sides = _side_kpis(requests, universities, records, units, projects)
+    sides = _side_kpis(requests, universities, records, units, projects, sides)
     metrics = {
         "estudiantes": ("estudiantes", "bigint"),
         "academico": ("academico", "bigint"),
@@ -172,13 +184,13 @@ def compare_universities(requests, universities, records, units, projects) -> Da
     return out.select(*cols)
 
 
-def combined_units(requests, universities, records, units) -> DataFrame:
+def combined_units(requests, universities, records, units, sides=None) -> DataFrame:
     """Units of side A, then of side B, per request, labelled with the side's acronym.
 
     position is numbered within one request, whose rows are the units of at
     most two records, so the window's groups stay record-sized.
     """
-    pairs = retrieve.select_pairs(requests, universities, records)
+    pairs = _pairs(requests, universities, records, sides)
     joined = pairs.join(units, F.col("rei_id") == F.col("uni_rei_id"), "inner")
     w = Window.partitionBy("request_id").orderBy(F.col("side"), F.col("uni_id"))
     return joined.select(
@@ -246,8 +258,8 @@ def _top_candidates(projects: DataFrame, k: int) -> DataFrame:
     return cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 
 
-def _top_projects_detail(requests, universities, records, projects, k: int = 5) -> DataFrame:
-    pairs = retrieve.select_pairs(requests, universities, records)
+def _top_projects_detail(requests, universities, records, projects, k: int = 5, sides=None) -> DataFrame:
+    pairs = _pairs(requests, universities, records, sides)
     joined = pairs.join(_top_candidates(projects, k), "rei_id", "inner")
     w = Window.partitionBy("request_id").orderBy(*_top_order(True))
     return (
@@ -268,17 +280,17 @@ def _top_projects_detail(requests, universities, records, projects, k: int = 5)
     )
 
 
-def top_projects(requests, universities, records, projects, k: int = 5) -> DataFrame:
+def top_projects(requests, universities, records, projects, k: int = 5, sides=None) -> DataFrame:
     """Per request, the k best-funded projects over both sides and both types."""
-    return _top_projects_detail(requests, universities, records, projects, k).select(
+    return _top_projects_detail(requests, universities, records, projects, k, sides).select(
         "request_id", "rank", "side", "label", "pry_id", "pry_tipo", "amount"
     )
 
 
-def format_report(requests, universities, records, projects, k: int = 5) -> DataFrame:
+def format_report(requests, universities, records, projects, k: int = 5, sides=None) -> DataFrame:
     """The top-project list as display text: es-EC money, 'ACRONYM — name'
     labels, upper-cased type, '(sin título)' and '—' placeholders."""
-    top = _top_projects_detail(requests, universities, records, projects, k)
+    top = _top_projects_detail(requests, universities, records, projects, k, sides)
     names = records.select("rei_id", "rei_cat_id").join(
         universities.select("cat_id", "cat_nombre_oficial"), F.col("rei_cat_id") == F.col("cat_id"), "inner"
     )
@@ -294,9 +306,9 @@ def format_report(requests, universities, records, projects, k: int = 5) -> Data
     )
 
 
-def compare_staff_distribution(requests, universities, records) -> DataFrame:
+def compare_staff_distribution(requests, universities, records, sides=None) -> DataFrame:
     """Donut slices of side A and, when asked for, side B; zeros without a record."""
-    sides = retrieve.resolve_sides(requests, universities, records)
+    sides = _sides(requests, universities, records, sides)
     staff = records.select(
         "rei_id",
         "rei_total_personal_phd",
@@ -316,9 +328,9 @@ def compare_staff_distribution(requests, universities, records) -> DataFrame:
     )
 
 
-def compare_shares(requests, universities, records, projects) -> DataFrame:
+def compare_shares(requests, universities, records, projects, sides=None) -> DataFrame:
     """Per request and side: PhD share, budget bar widths and project mix."""
-    sides = _side_kpis(requests, universities, records, None, projects)
+    sides = _side_kpis(requests, universities, records, None, projects, sides)
     pi, pe = _bar_widths(_zero("presupuesto_interno", "decimal(15,2)"), _zero("presupuesto_externo", "decimal(15,2)"))
     mx_e, mx_i = _mix(_zero("n_externos", "bigint"), _zero("n_internos", "bigint"))
     return sides.select(
@@ -332,9 +344,9 @@ def compare_shares(requests, universities, records, projects) -> DataFrame:
     )
 
 
-def summary_lookup(requests, universities, records, units, projects) -> DataFrame:
+def summary_lookup(requests, universities, records, units, projects, sides=None) -> DataFrame:
     """The university_summary row of each requested side that has a record."""
-    pairs = retrieve.select_pairs(requests, universities, records)
+    pairs = _pairs(requests, universities, records, sides)
     summ = summary.university_summary(records, universities, units, projects)
     return pairs.join(summ, "rei_id", "inner").select(
         "request_id",

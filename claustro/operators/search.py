@@ -56,12 +56,12 @@ def unit_texts(units: DataFrame, records: DataFrame, universities: DataFrame) ->
 
 
 def _grams(col, k: int):
-    """Distinct substrings of exactly k characters."""
-    n = F.length(col) - F.lit(k - 1)
-    return F.when(
-        n > 0,
-        F.array_distinct(F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(col, i, F.lit(k)))),
-    ).otherwise(F.array().cast("array<string>"))
+    """Distinct substrings of exactly k characters.
+
+    One regular expression with a lookahead yields every overlapping k-gram
+    in a single pass in the JVM, instead of one lambda call per position.
+    """
+    return F.array_distinct(F.regexp_extract_all(col, F.lit(f"(?s)(?=(.{{{k}}}))"), F.lit(1)))
 
 
 def search_counts(queries: DataFrame, texts: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claustro import schemas
-from claustro.operators import audit, export, maintain, reports
-from claustro.session import new_output_dir
+from claustro.operators import audit, export, maintain, reports, retrieve
+from claustro.session import new_output_dir, shared_dir
 from claustro.sources import sinks
 from claustro.sources.tables import read_input, read_stored, read_table, table_counts
 
@@ -106,12 +106,16 @@ def dashboard_reports_job(spark, folder, out_root: str | None = None):
     t = read_stored(spark, folder)
     req = read_input(spark, folder, "dashboard_requests")
     cat, rec, uni, pry = t["universities"], t["annual_records"], t["research_units"], t["research_projects"]
+    # Every panel starts from the same resolution of requests to records;
+    # it is computed once and checkpointed to the shared folder.
+    shared_dir(spark)
+    sides = retrieve.resolve_sides(req, cat, rec).checkpoint()
     panels = {
-        "kpis": reports.compare_universities(req, cat, rec, uni, pry),
-        "staff": reports.compare_staff_distribution(req, cat, rec),
-        "shares": reports.compare_shares(req, cat, rec, pry),
-        "units": reports.combined_units(req, cat, rec, uni),
-        "top_projects": reports.format_report(req, cat, rec, pry),
+        "kpis": reports.compare_universities(req, cat, rec, uni, pry, sides=sides),
+        "staff": reports.compare_staff_distribution(req, cat, rec, sides=sides),
+        "shares": reports.compare_shares(req, cat, rec, pry, sides=sides),
+        "units": reports.combined_units(req, cat, rec, uni, sides=sides),
+        "top_projects": reports.format_report(req, cat, rec, pry, sides=sides),
     }
     for name, df in panels.items():
         df.write.parquet(f"{out_root}/{name}")
