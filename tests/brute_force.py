@@ -99,7 +99,9 @@ def parse(payload):
         doc["rei"] = {m: number(d["rei"], m, m in ints) for m in schemas.RECORD_MEASURES}
         doc["units"] = []
         for u in lst(d, "unidades"):
+            tipo = u.get("tipo")
             doc["units"].append({
+                "tipo": tipo if isinstance(tipo, str) else "CENTRO",
                 "nombre": text(u, "nombre", True),
                 "campos": text(u, "campos_conocimiento", False, ""),
                 "area": text(u, "area_cobertura", False, ""),
@@ -197,3 +199,48 @@ def statuses(submissions, catalog, stored_keys):
             out[seq] = "created"
             claimed.add((cat, int(doc["anio"])))
     return out
+
+
+def blank(text):
+    return text is None or all(ch.isspace() or ch == "\ufeff" for ch in text)
+
+
+def form_rule_errors(seq, doc):
+    """(seq, scope, position, rule, field) of every form-rule failure, in display order."""
+    out = []
+    rei = {k: v for k, (v, _) in doc["rei"].items()}
+    if blank(doc["siglas"]):
+        out.append((seq, "rei", 0, "V01", "universidad_siglas"))
+    if not (2015 <= doc["anio"] <= 2026):
+        out.append((seq, "rei", 0, "V02", "anio"))
+    for m in schemas.RECORD_COUNTERS + schemas.RECORD_PROJECT_COUNTERS:
+        if rei[m] is not None and rei[m] < 0:
+            out.append((seq, "rei", 0, "V03", m))
+    if rei["total_personal_phd"] > rei["total_personal_academico"]:
+        out.append((seq, "rei", 0, "V04", "total_personal_phd"))
+    if rei["pct_presupuesto_inv"] < 0 or rei["pct_presupuesto_inv"] > 100:
+        out.append((seq, "rei", 0, "V05", "pct_presupuesto_inv"))
+    if rei["presupuesto_externo"] < 0:
+        out.append((seq, "rei", 0, "V06", "presupuesto_externo"))
+    if rei["presupuesto_interno"] < 0:
+        out.append((seq, "rei", 0, "V07", "presupuesto_interno"))
+    for i, u in enumerate(doc["units"], 1):
+        if blank(u["nombre"]):
+            out.append((seq, "unidad", i, "V08", "nombre"))
+        if u["tipo"] not in ("CENTRO", "INSTITUTO"):
+            out.append((seq, "unidad", i, "V09", "tipo"))
+        for key, rule, field in (("acad", "V10", "num_personal_academico"), ("apoyo", "V11", "num_personal_apoyo"),
+                                 ("presupuesto", "V12", "presupuesto_anual")):
+            if u[key][0] is not None and u[key][0] < 0:
+                out.append((seq, "unidad", i, rule, field))
+    for scope, name in (("externo", "externos"), ("interno", "internos")):
+        for i, p in enumerate(doc["projects"][name], 1):
+            if blank(p["titulo"]):
+                out.append((seq, scope, i, "V13", "titulo"))
+            if p["monto"][0] is not None and p["monto"][0] < 0:
+                out.append((seq, scope, i, "V14", "monto_financiamiento"))
+            if any(c[0] is not None and c[0] < 0 for c in p["counts"]):
+                out.append((seq, scope, i, "V15", "participantes"))
+            if p["inicio"] and p["fin"] and p["fin"] <= p["inicio"]:
+                out.append((seq, scope, i, "V16", "fecha_fin"))
+    return out
