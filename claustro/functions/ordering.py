@@ -24,9 +24,10 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     `order` must be a total order (end it with a unique key) so ties cannot
     make the result depend on partitioning.
     """
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        ranged.sortWithinPartitions(*order)
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn(
             "_local",

@@ -28,3 +28,19 @@ def test_summary_prunes_columns(spark):
     folder = os.path.join(data_root(), "sf0.01")
     plan = reporting.university_summary_job(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "pry_titulo" not in plan and "uni_nombre" not in plan
+
+
+def test_positions_do_not_depend_on_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from claustro.functions.ordering import with_position
+
+    folder = os.path.join(data_root(), "odd")
+    units = spark.read.parquet(os.path.join(folder, "research_units.parquet")).select("uni_id", "uni_nombre")
+    order = [F.lower(F.coalesce("uni_nombre", F.lit(""))).asc(), F.col("uni_id").asc()]
+    results = []
+    for n in (1, 3, 11):
+        rows = with_position(units.repartition(n), order, partitions=n).select("position", "uni_id").collect()
+        results.append(sorted((r["position"], r["uni_id"]) for r in rows))
+    assert results[0] == results[1] == results[2]
+    assert [p for p, _ in results[0]] == list(range(1, len(results[0]) + 1))
