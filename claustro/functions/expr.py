@@ -43,7 +43,7 @@ def percent_of(part: Column, total: Column) -> Column:
 
 
 def dashboard_round(value: Column) -> Column:
-    """Round half up on doubles, as Math.round does: floor(x + 0.5)."""
+    """Round half up on doubles, as the dashboard shows numbers: floor(x + 0.5)."""
     return F.floor(value + F.lit(0.5)).cast("bigint")
 
 

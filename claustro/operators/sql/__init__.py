@@ -1,4 +1,4 @@
-"""Reference SQL that states what some jobs return, for comparison in tests.
+"""SQL statements of what some jobs return, for comparison in tests.
 
 Each file is plain SQL over the tables registered as views under their
 names; it is written independently of the Spark code (for the fan-out

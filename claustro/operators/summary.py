@@ -157,7 +157,7 @@ def university_summary(records, universities, units, projects, siglas=None, anio
 
 
 def university_summary_fanout(records, universities, units, projects) -> DataFrame:
-    """The summary as the original database view computes it: the view joins
+    """The summary as the reporting database's summary view computes it: the view joins
     units and projects to the record before grouping, so each participant sum
     comes out multiplied by max(1, number of units). Counts are unaffected."""
     return _summary(records, universities, units, projects, True)
