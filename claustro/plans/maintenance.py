@@ -26,13 +26,16 @@ def write_tables_job(spark: SparkSession, folder: str, out_root: str | None = No
 
 
 def export_details_job(spark, folder, out_root: str | None = None):
-    """Write one JSON detail document per record as text files; return them read back."""
+    """Write one JSON detail document per record, one per line of text files;
+    return them read back with the record id taken from each document."""
     out_root = out_root or new_output_dir(spark, "details")
     t = read_stored(spark, folder)
     docs = export.detail_documents(t["annual_records"], t["universities"], t["research_units"],
                                    t["research_projects"])
-    docs.write.json(out_root)
-    return spark.read.schema("rei_id bigint, json string").json(out_root)
+    docs.select("json").write.text(out_root)
+    text = spark.read.text(out_root)
+    return text.select(F.get_json_object("value", "$.rei.rei_id").cast("bigint").alias("rei_id"),
+                       F.col("value").alias("json"))
 
 
 def apply_record_changes_job(spark, folder, out_root: str | None = None):
