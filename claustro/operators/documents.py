@@ -92,16 +92,22 @@ _NUM_RE = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 _DATE_RE = r"^\d{4}-\d{2}-\d{2}$"
 
 
-def _leaf(x: str) -> str:
+_NUMERIC_FIELDS = set(schemas.RECORD_MEASURES) | set(UNIT_NUMS) | set(PROJECT_NUMS) | {"anio"}
+
+
+def _leaf(x: str, numeric: bool) -> str:
+    """Presence, JSON null, kind, text and (for numeric fields only) decimal value of a leaf."""
+    n = f"try_variant_get({x}, '$', 'decimal(38,9)')" if numeric else "CAST(NULL AS DECIMAL(38,9))"
     return (
         f"named_struct('p', ({x}) IS NOT NULL, 'z', coalesce(is_variant_null({x}), false), "
-        f"'k', schema_of_variant({x}), 's', try_variant_get({x}, '$', 'string'), "
-        f"'n', try_variant_get({x}, '$', 'decimal(38,9)'))"
+        f"'k', schema_of_variant({x}), 's', try_variant_get({x}, '$', 'string'), 'n', {n})"
     )
 
 
 def _leaves(prefix: str, names: list[str]) -> str:
-    return "named_struct(" + ", ".join(f"'{n}', {_leaf(f'{prefix}.{n}')}" for n in names) + ")"
+    return "named_struct(" + ", ".join(
+        f"'{n}', {_leaf(f'{prefix}.{n}', n in _NUMERIC_FIELDS)}" for n in names
+    ) + ")"
 
 
 def _num_ok(a: str) -> str:
@@ -204,7 +210,7 @@ def _project_sql(p: str) -> str:
 
 
 def _raw_list(path: str, names: list[str]) -> str:
-    inner = ", ".join(["'isnull', x IS NULL"] + [f"'{n}', {_leaf(f'x.{n}')}" for n in names])
+    inner = ", ".join(["'isnull', x IS NULL"] + [f"'{n}', {_leaf(f'x.{n}', n in _NUMERIC_FIELDS)}" for n in names])
     return f"transform(coalesce({path}, array()), x -> named_struct({inner}))"
 
 
@@ -238,9 +244,9 @@ def parse_submission_documents(raw: DataFrame, seq_col: str = "submission_seq",
         "variant_get(_v, '$.unidades', 'variant') IS NOT NULL AND _d.unidades IS NULL AS _units_bad",
         "variant_get(_v, '$.proyectos.externos', 'variant') IS NOT NULL AND _d.proyectos.externos IS NULL AS _ext_bad",
         "variant_get(_v, '$.proyectos.internos', 'variant') IS NOT NULL AND _d.proyectos.internos IS NULL AS _int_bad",
-        f"{_leaf('_d.universidad_siglas')} AS _siglas",
-        f"{_leaf('_d.anio')} AS _anio",
-        f"{_leaf('_d.fecha_corte')} AS _fecha",
+        f"{_leaf('_d.universidad_siglas', False)} AS _siglas",
+        f"{_leaf('_d.anio', True)} AS _anio",
+        f"{_leaf('_d.fecha_corte', False)} AS _fecha",
         f"{_leaves('_d.rei', schemas.RECORD_MEASURES)} AS _rei",
         f"{_raw_list('_d.unidades', unit_names)} AS _units",
         f"{_raw_list('_d.proyectos.externos', project_names)} AS _ext",

@@ -307,6 +307,7 @@ def form_submission_documents(form_docs: DataFrame) -> DataFrame:
 def ingest_form_entries_job(spark, folder, out_root: str | None = None, now=None):
     """Submit finished form entries: form rules, then the ingest; one outcome per final entry."""
     out_root = out_root or new_output_dir(spark, "forms")
+    # new_output_dir has made sure a checkpoint folder is set.
     docs = form_submission_documents(_forms(spark, folder)).checkpoint()
     return run_ingest(spark, docs, read_stored(spark, folder), out_root, now,
                       form_blocked=F.size("form_errors") > 0, seq_name="entry_seq")
