@@ -175,11 +175,21 @@ def appended_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
     }
 
 
-def ingest_submissions_job(spark, folder, out_root: str | None = None, now=None):
+def ingest_submissions_job(spark, folder, out_root: str | None = None, now=None, profile: str = "api"):
     """Ingest every submission against the stored tables of `folder`; created
-    rows are appended under a new output folder; returns one outcome each."""
+    rows are appended under a new output folder; returns one outcome each.
+
+    profile "api" applies the request schema and the stored-table rules, as
+    a direct request does; "form" also applies the web form's rules V01-V16
+    first, rejecting a submission that breaks any of them as form_error.
+    """
     out_root = out_root or new_output_dir(spark, "ingest")
-    return run_ingest(spark, _docs(spark, folder), read_stored(spark, folder), out_root, now)
+    if profile not in ("api", "form"):
+        raise ValueError(f"unknown profile {profile!r}")
+    # Form rules are checked on readable documents only; a payload that breaks
+    # the schema stays a schema_error.
+    blocked = (~F.col("schema_error") & (F.size(validate.document_errors()) > 0)) if profile == "form" else None
+    return run_ingest(spark, _docs(spark, folder), read_stored(spark, folder), out_root, now, form_blocked=blocked)
 
 
 def refresh_summary_job(spark, folder, out_root: str | None = None, now=None):
@@ -226,14 +236,16 @@ def _fraction(v):
     return F.coalesce(v != F.floor(v), F.lit(False))
 
 
-def form_submission_documents(form_docs: DataFrame) -> DataFrame:
+def form_submission_documents(form_docs: DataFrame, keep_unit_type: bool = True) -> DataFrame:
     """Finished form entries converted to request documents.
 
     Blank units and projects are dropped, empty dates become null, the unit
-    type sets the centre flag (only INSTITUTO is an institute), and the
-    request schema is applied to what the form would send: a fractional
-    integer or an invalid date is a schema error. form_errors holds the
-    form-rule errors of the entry before the conversion.
+    type sets the centre flag (only INSTITUTO is an institute; with
+    keep_unit_type=False every unit is stored as a centre, as the legacy form
+    did by dropping the type), and the request schema is applied to what the
+    form would send: a fractional integer or an invalid date is a schema
+    error. form_errors holds the form-rule errors of the entry before the
+    conversion.
     """
     dec = "decimal(38,9)"
     d = form_docs.where(F.col("mode") == F.lit("final")).withColumn("form_errors", validate.document_errors())
@@ -253,7 +265,8 @@ def form_submission_documents(form_docs: DataFrame) -> DataFrame:
             F.coalesce(u["area_cobertura"], F.lit("")).alias("area_cobertura"),
             *[nums[n].alias(n) for n in documents.UNIT_NUMS],
             u["tipo"].alias("tipo"),
-            (~F.coalesce(u["tipo"] == F.lit("INSTITUTO"), F.lit(False))).alias("es_centro"),
+            ((~F.coalesce(u["tipo"] == F.lit("INSTITUTO"), F.lit(False))) if keep_unit_type
+             else F.lit(True)).alias("es_centro"),
             F.exists(F.array(*[v.isNull() for v in nums.values()]), lambda b: b).alias("overflow"),
             (_fraction(ints[0]) | _fraction(ints[1])).alias("error"),
         )
@@ -304,10 +317,10 @@ def form_submission_documents(form_docs: DataFrame) -> DataFrame:
     return converted.withColumn("schema_error", schema_error).drop("_header_bad")
 
 
-def ingest_form_entries_job(spark, folder, out_root: str | None = None, now=None):
+def ingest_form_entries_job(spark, folder, out_root: str | None = None, now=None, keep_unit_type: bool = True):
     """Submit finished form entries: form rules, then the ingest; one outcome per final entry."""
     out_root = out_root or new_output_dir(spark, "forms")
     # new_output_dir has made sure a checkpoint folder is set.
-    docs = form_submission_documents(_forms(spark, folder)).checkpoint()
+    docs = form_submission_documents(_forms(spark, folder), keep_unit_type).checkpoint()
     return run_ingest(spark, docs, read_stored(spark, folder), out_root, now,
                       form_blocked=F.size("form_errors") > 0, seq_name="entry_seq")

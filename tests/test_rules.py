@@ -246,3 +246,22 @@ def test_staff_warning_threshold(spark, declared, assigned, warn):
 
     rules = {r["rule"] for r in audit.staff_overallocation(recs, units).collect()}
     assert ("W01" in rules) == warn
+
+
+def test_form_profile_blocks_form_rule_failures(spark, tmp_path):
+    import os
+
+    from claustro.plans import ingest as ingest_jobs
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.001")
+    api = {r["submission_seq"]: r["status"] for r in
+           ingest_jobs.ingest_submissions_job(spark, folder, out_root=str(tmp_path / "api")).collect()}
+    form = {r["submission_seq"]: r["status"] for r in
+            ingest_jobs.ingest_submissions_job(spark, folder, out_root=str(tmp_path / "form"), profile="form").collect()}
+    assert api.keys() == form.keys()
+    for seq, status in form.items():
+        if status != "form_error":
+            assert status == api[seq] or api[seq] == "duplicate"
+        else:
+            assert api[seq] != "schema_error"
