@@ -265,3 +265,26 @@ def test_form_profile_blocks_form_rule_failures(spark, tmp_path):
             assert status == api[seq] or api[seq] == "duplicate"
         else:
             assert api[seq] != "schema_error"
+
+
+def test_schema_mismatch_is_refused(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from claustro.sources.tables import SchemaMismatch, read_tables
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name, schema in schemas.STORED_TABLES.items():
+        df = spark.createDataFrame([], schema)
+        df.write.parquet(str(folder / f"{name}.parquet"))
+    # A universities file whose id is text instead of bigint (made up for the test).
+    bad = folder / "bad"
+    bad.mkdir()
+    pq.write_table(pa.table({"cat_id": ["1"], "cat_nombre_oficial": ["x"], "cat_siglas": ["X"],
+                             "cat_ciudad": ["y"], "cat_activa": [True]}), str(bad / "universities.parquet"))
+    for name in ("annual_records", "research_units", "research_projects"):
+        spark.createDataFrame([], schemas.STORED_TABLES[name]).write.parquet(str(bad / f"{name}.parquet"))
+    assert {r["row_count"] for r in read_tables(spark, str(folder)).collect()} == {0}
+    with pytest.raises(SchemaMismatch):
+        read_tables(spark, str(bad))
