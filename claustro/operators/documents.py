@@ -36,7 +36,6 @@ from pyspark.sql.types import (
 )
 
 from claustro import schemas
-from claustro.functions.expr import clamp
 from claustro.session import shared_dir
 
 DEC = "decimal(38,9)"
@@ -74,9 +73,7 @@ def document_schema(leaf) -> StructType:
 SUBMISSION_SCHEMA = document_schema(VariantType())
 FORM_SCHEMA = document_schema(StringType())
 
-_NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 _DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-_NUMERIC_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
 
 
 # ------------------------------------------------------------ variant leaves
