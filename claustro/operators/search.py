@@ -128,3 +128,23 @@ def search_units(searches: DataFrame, units: DataFrame, records: DataFrame,
     return s.join(counts, s["q"].eqNullSafe(counts["q"]), "left").select(
         "search_id", F.coalesce(F.col("n_matches"), F.lit(0)).cast("bigint").alias("n_matches")
     )
+
+
+def units_matching(units: DataFrame, records: DataFrame, universities: DataFrame, query: str | None) -> DataFrame:
+    """The searchable units whose text contains one typed query, as the unit
+    table's search box filters them; a blank query keeps every unit.
+
+    One query needs no index: it is a filter on the joined unit text.
+    """
+    rec = records.select("rei_id", "rei_cat_id")
+    cat = universities.select("cat_id", "cat_siglas")
+    joined = (
+        units.join(rec, F.col("uni_rei_id") == F.col("rei_id"), "inner")
+        .join(cat, F.col("rei_cat_id") == F.col("cat_id"), "inner")
+    )
+    text = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in
+                                      ("cat_siglas", "uni_nombre", "uni_campos_conocimiento", "uni_area_cobertura")]))
+    q = normalise_query(F.lit(query).cast("string"))
+    return joined.where(q.isNull() | (F.instr(text, q) > 0)).select(
+        F.col("cat_siglas").alias("label"), *[c for c in units.columns]
+    )

@@ -160,10 +160,8 @@ def run_ingest(spark: SparkSession, docs: DataFrame, tables: dict[str, DataFrame
     batch = spark.read.parquet(path_of("_classified"))
     records, units, projects = ingest.stored_rows(batch, now_col)
     sinks.write_table("annual_records", records, path_of("annual_records"), mode=mode)
-    year = batch.select(F.col("rei_id").alias("_r"), ingest._int(F.col("anio")).alias(sinks.YEAR))
-    for name, df, parent in (("research_units", units, "uni_rei_id"), ("research_projects", projects, "pry_rei_id")):
-        with_year = df.join(year, df[parent] == year["_r"], "inner").drop("_r")
-        sinks.write_table(name, with_year, path_of(name), mode=mode)
+    for name, df in (("research_units", units), ("research_projects", projects)):
+        sinks.write_table(name, df, path_of(name), mode=mode)
     batch.select(F.col("seq").alias(seq_name), "status", "rei_id").write.mode(mode).parquet(path_of("outcomes"))
     return spark.read.parquet(path_of("outcomes"))
 

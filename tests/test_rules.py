@@ -288,3 +288,13 @@ def test_schema_mismatch_is_refused(spark, tmp_path):
     assert {r["row_count"] for r in read_tables(spark, str(folder)).collect()} == {0}
     with pytest.raises(SchemaMismatch):
         read_tables(spark, str(bad))
+
+
+def test_units_matching_single_query(spark):
+    units = spark.createDataFrame([Row(**{f.name: v for f, v in zip(schemas.RESEARCH_UNITS.fields,
+                                   [1, 10, "Centro de Mecatrónica", "Robótica", "Nacional", 1, 1, None, True, None])})],
+                                  schemas.RESEARCH_UNITS)
+    recs = _records(spark, [{"rei_id": 10, "rei_cat_id": 1, "rei_anio": 2025}])
+    assert search.units_matching(units, recs, _catalog(spark), " MECATRÓNICA ").count() == 1
+    assert search.units_matching(units, recs, _catalog(spark), "mecatronica").count() == 0
+    assert search.units_matching(units, recs, _catalog(spark), "  ").count() == 1
