@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,12 +56,3 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder under the shared folder for one job's output."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/claustro-{name}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme so Python file APIs can open a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
