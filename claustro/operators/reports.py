@@ -139,10 +139,25 @@ def _pairs(requests, universities, records, sides):
     return sides.where(F.col("rei_id").isNotNull()).select("request_id", "side", "siglas", "anio", "rei_id")
 
 
+def _requested(sides: DataFrame) -> DataFrame:
+    """Distinct record ids that some request shows."""
+    return sides.where(F.col("rei_id").isNotNull()).select("rei_id").distinct()
+
+
+def _only(df: DataFrame | None, key: str, ids: DataFrame) -> DataFrame | None:
+    """Rows of df whose `key` is a requested record id (a semi join), so
+    per-record work covers only records some request shows."""
+    if df is None:
+        return None
+    return df.join(ids.withColumnRenamed("rei_id", key), key, "left_semi")
+
+
 def _side_kpis(requests, universities, records, units, projects, sides=None) -> DataFrame:
     """Every requested side (with or without a record) and its record's KPIs."""
     sides = _sides(requests, universities, records, sides)
-    kpis = summary.record_kpis(records, units, projects)
+    ids = _requested(sides)
+    kpis = summary.record_kpis(_only(records, "rei_id", ids), _only(units, "uni_rei_id", ids),
+                               _only(projects, "pry_rei_id", ids))
     return sides.join(kpis, "rei_id", "left")
 
 
@@ -260,7 +275,8 @@ def _top_candidates(projects: DataFrame, k: int) -> DataFrame:
 
 def _top_projects_detail(requests, universities, records, projects, k: int = 5, sides=None) -> DataFrame:
     pairs = _pairs(requests, universities, records, sides)
-    joined = pairs.join(_top_candidates(projects, k), "rei_id", "inner")
+    candidates = _top_candidates(_only(projects, "pry_rei_id", _requested(pairs)), k)
+    joined = pairs.join(candidates, "rei_id", "inner")
     w = Window.partitionBy("request_id").orderBy(*_top_order(True))
     return (
         joined.withColumn("rank", F.row_number().over(w))
@@ -347,7 +363,9 @@ def compare_shares(requests, universities, records, projects, sides=None) -> Dat
 def summary_lookup(requests, universities, records, units, projects, sides=None) -> DataFrame:
     """The university_summary row of each requested side that has a record."""
     pairs = _pairs(requests, universities, records, sides)
-    summ = summary.university_summary(records, universities, units, projects)
+    ids = _requested(pairs)
+    summ = summary.university_summary(_only(records, "rei_id", ids), universities,
+                                      _only(units, "uni_rei_id", ids), _only(projects, "pry_rei_id", ids))
     return pairs.join(summ, "rei_id", "inner").select(
         "request_id",
         "side",
