@@ -126,3 +126,19 @@ def test_refresh_summary_rows(spark):
     stored = sum(1 for r in _rows(folder, "annual_records") if r["rei_cat_id"] in cats)
     created = spark.read.parquet(os.path.join(out, "r", "outcomes")).where("status = 'created'").count()
     assert len(rows) == stored + created
+
+
+def test_dashboard_reports_consistent(spark):
+    from claustro.plans import reporting
+
+    folder = os.path.join(data_root(), "sf0.01")
+    out = tempfile.mkdtemp(prefix="dashboard-")
+    rows = {r["request_id"]: r for r in maintenance.dashboard_reports_job(spark, folder, out_root=os.path.join(out, "d")).collect()}
+    requests = {r["request_id"] for r in _rows(folder, "dashboard_requests")}
+    assert set(rows) == requests
+    assert all(0 <= r["n_top_projects"] <= 5 for r in rows.values())
+    units = {}
+    for r in reporting.combined_units_job(spark, folder).collect():
+        units[r["request_id"]] = units.get(r["request_id"], 0) + 1
+    assert {k: v["n_unit_rows"] for k, v in rows.items() if v["n_unit_rows"]} == units
+    assert all(r["n_unit_rows"] == 0 and r["n_top_projects"] == 0 for r in rows.values() if r["no_data"])
