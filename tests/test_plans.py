@@ -44,3 +44,11 @@ def test_positions_do_not_depend_on_partitioning(spark):
         results.append(sorted((r["position"], r["uni_id"]) for r in rows))
     assert results[0] == results[1] == results[2]
     assert [p for p, _ in results[0]] == list(range(1, len(results[0]) + 1))
+
+
+def test_list_records_filters_reach_the_scan(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    df = reporting.list_records_job(spark, folder, siglas="UABC", anio=2025)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(rei_anio,2025)" in plan
+    assert "EqualTo(cat_siglas,UABC)" in plan
