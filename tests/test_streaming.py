@@ -72,3 +72,17 @@ def test_changes_stream_out_of_order_equals_batch(spark):
     streamed = {tuple(r) for r in changes_stream.merged_records(spark, records, out_root).collect()}
     expected, _ = maintain.apply_record_changes(records, read_input(spark, folder, "record_changes"))
     assert streamed == {tuple(r) for r in expected.collect()}
+
+
+def test_registered_stream_jobs_equal_batch(spark):
+    from claustro.plans import ingest as ingest_plans
+    from claustro.plans import maintenance, streams
+
+    folder = os.path.join(data_root(), "sf0.001")
+    out = tempfile.mkdtemp(prefix="stream-jobs-")
+    streamed = {tuple(r) for r in streams.ingest_stream_job(spark, folder, out_root=os.path.join(out, "s")).collect()}
+    batch = {tuple(r) for r in ingest_plans.ingest_submissions_job(spark, folder, out_root=os.path.join(out, "b")).collect()}
+    assert streamed == batch
+    merged = {tuple(r) for r in streams.apply_changes_stream_job(spark, folder, out_root=os.path.join(out, "c")).collect()}
+    applied = {tuple(r) for r in maintenance.apply_record_changes_job(spark, folder, out_root=os.path.join(out, "a")).collect()}
+    assert merged == applied
