@@ -1,12 +1,12 @@
 """Global 1-based positions without funnelling rows into one task.
 
 A window with no partitionBy would move every row to a single task. Instead
-the rows are range-partitioned on the sort keys and sorted within each
-partition; a row's position is then the number of rows in earlier partitions
-plus its index inside its own partition. Only the per-partition counts (one
-row per partition, a bound set by the shuffle partition count) are
-broadcast. The range exchange is shared by both branches of the plan, so the
-partition ids and indexes come from a single evaluation.
+the rows are range-partitioned on the sort keys, sorted within each partition
+and stored together with their partition number and index. A row's position
+is the number of rows in earlier partitions plus its index. Storing comes
+first because a range exchange samples its own boundaries: if it ran twice,
+the counts could belong to other partitions than the rows. Only the counts
+(one row per partition) are broadcast.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claustro.session import new_output_dir
+
 _ROWS_PER_PARTITION_BITS = 33  # monotonically_increasing_id() = partition << 33 | row index
 
 
@@ -24,24 +26,26 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     `order` must be a total order (end it with a unique key) so ties cannot
     make the result depend on partitioning.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn(
-            "_local",
-            F.monotonically_increasing_id()
-            - F.shiftleft(F.col("_pid").cast("bigint"), _ROWS_PER_PARTITION_BITS),
-        )
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    path = new_output_dir(spark, "positions")
+    numbered.write.parquet(path)
+    stored = (
+        spark.read.schema(numbered.schema).parquet(path)
+        .withColumn("_pid", F.shiftright("_row", _ROWS_PER_PARTITION_BITS))
     )
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
+    offsets = stored.groupBy("_pid").agg(F.count("*").alias("_n")).select(
         "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+        F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
     )
+    index = F.col("_row").bitwiseAND(F.lit((1 << _ROWS_PER_PARTITION_BITS) - 1))
     return (
-        ranged.join(F.broadcast(offsets), "_pid", "left")
-        .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + F.lit(1))
-        .drop("_pid", "_local", "_offset")
+        stored.join(F.broadcast(offsets), "_pid", "left")
+        .withColumn(name, F.coalesce("_offset", F.lit(0)) + index + F.lit(1))
+        .drop("_pid", "_row", "_offset")
     )

@@ -52,3 +52,15 @@ def test_list_records_filters_reach_the_scan(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(rei_anio,2025)" in plan
     assert "EqualTo(cat_siglas,UABC)" in plan
+
+
+def test_positions_are_gapless_with_all_columns(spark):
+    """Wide rows over many partitions, where a range exchange that ran twice would draw other boundaries."""
+    from pyspark.sql import functions as F
+
+    from claustro.functions.ordering import with_position
+
+    rows = spark.range(60_000).select("id", F.xxhash64("id").alias("key"), F.repeat(F.lit("x"), 40).alias("filler"))
+    placed = with_position(rows, [F.col("key"), F.col("id")], partitions=16)
+    found = placed.agg(F.count("filler"), F.countDistinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(found) == (60_000, 60_000, 1, 60_000)
