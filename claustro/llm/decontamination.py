@@ -183,7 +183,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", t
                            *(T.StructField(n, T.IntegerType()) for n in ("segments_found", "segments", "edits"))])
     found = docs.sparkSession.createDataFrame([], schema)
     for ids, items in _blocks(benchmark.select(item, utf8(text).alias("body")), block_bytes):
-        shared = docs.sparkSession.sparkContext.broadcast((ids, index_segments(items, segment_bytes, edit_share)))
+        shared = docs.sparkSession.sparkContext.broadcast((ids, vars(index_segments(items, segment_bytes, edit_share))))
         found = found.union(docs.select(key, utf8(text).alias("body")).mapInPandas(_finder(shared, schema), schema))
     return found
 
@@ -205,7 +205,8 @@ def _finder(shared, schema: T.StructType):
     names = schema.names
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, index = shared.value
+        ids, arrays = shared.value
+        index = Segments(**arrays)
         totals = np.bincount(index.item, minlength=len(ids))
         for batch in batches:
             best: dict[tuple[int, int], dict[int, int]] = {}

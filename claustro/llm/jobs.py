@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claustro.llm import decontamination, mixing, quality, simhash, toxicity
+from claustro.llm import decontamination, html, language, mixing, nearest, ngrams, quality, simhash, toxicity, urls
 from claustro.llm.common import fold, table
 
 
@@ -45,3 +45,38 @@ def find_benchmark_job(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:
     """Words the mix takes of every document, with sources weighted 5, 2, 1 in turn."""
     return mixing.mix_sources(table(spark, folder, "documents"), weights=(5, 2, 1), most_repeats=3)
+
+
+def score_texts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, learned from nine tenths of them."""
+    docs = table(spark, folder, "documents")
+    scored = ngrams.score_texts(docs, ngrams.fit_language_model(docs.where(fold("doc_id", 10) != 0)))
+    return scored.withColumn("held_out", fold("doc_id", 10) == 0)
+
+
+def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches among all vectors for every hundredth one, by inner product of whole-number components."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    vectors = table(spark, folder, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+    found = nearest.best_products(vectors, F.col("vec_id") % 100 == 0, k=10)
+    return found.withColumn("score", F.col("score").cast("bigint"))
+
+
+def predict_language_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = table(spark, folder, "documents")
+    model = language.fit_languages(docs.where(fold("doc_id", 3) != 1))
+    return language.predict_language(docs, model).withColumn("held_out", fold("doc_id", 3) == 1)
+
+
+def extract_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return html.extract_pages(table(spark, folder, "pages"))
+
+
+def judge_urls_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on the address of every page, by four rules."""
+    rules = [urls.Rule("block", "net"), urls.Rule("allow", "example.net", "/en/"),
+             urls.Rule("block", "example.com", "/de/"), urls.Rule("allow", "org", "/fr/")]
+    return urls.judge_urls(table(spark, folder, "pages"), rules)
