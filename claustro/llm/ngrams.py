@@ -194,23 +194,20 @@ def fit_language_model(docs: DataFrame, text: str = "text", least_count: int = 3
     """
     bodies = docs.select(utf8(text).alias("body"))
 
-    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, tokens, _ in token_blocks(batch["body"]):
-                word, count = np.unique(tokens, return_counts=True)
-                yield pd.DataFrame({"word": word, "count": count})
-
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Pairs with their second word's key, and single words with none."""
         for batch in batches:
             for _, tokens, before in token_blocks(batch["body"]):
                 after = successor_key(tokens).astype(np.int64)
                 _, first, count = np.unique(before * 31 + after * 0x9E3779B97F4A7C1, return_index=True, return_counts=True)
                 yield pd.DataFrame({"word": before[first], "successor": after[first], "count": count})
+                word, count = np.unique(tokens, return_counts=True)
+                yield pd.DataFrame({"word": word, "successor": -1, "count": count})
 
-    total = F.sum("count").alias("count")
-    words = stored(bodies.mapInPandas(count_words, "word bigint, count bigint").groupBy("word").agg(total), "word-counts")
-    pairs = stored(bodies.mapInPandas(count_pairs, "word bigint, successor bigint, count int")
-                   .groupBy("word", "successor").agg(total).where(F.col("count") >= least_count), "pair-counts")
+    grams = stored(bodies.mapInPandas(count_grams, "word bigint, successor bigint, count int")
+                   .groupBy("word", "successor").agg(F.sum("count").alias("count"))
+                   .where((F.col("successor") < 0) | (F.col("count") >= least_count)), "gram-counts")
+    words, pairs = grams.where("successor < 0").select("word", "count"), grams.where("successor >= 0")
     tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     kept = pairs.groupBy("word").agg(F.sum(F.col("count") - discount).alias("kept"))
     own = words.join(kept, "word", "left").select(
