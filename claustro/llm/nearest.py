@@ -112,9 +112,11 @@ def best_products(vectors: DataFrame, is_query: Column, k: int = 10, key: str =
                     asked = block["key"].to_numpy()
                     products = _matrix(block["vector"], width) @ data.T
                     products[asked[:, None] == keys] = -np.inf
-                    for row, places in best_of_part(products, keys, block["least"].to_numpy(), k):
-                        places = places[products[row, places] > -np.inf]
-                        yield pd.DataFrame({"query_id": asked[row], "key": keys[places], "score": products[row, places]})
+                    found = list(best_of_part(products, keys, block["least"].to_numpy(), k))
+                    row = np.repeat([r for r, _ in found], [len(p) for _, p in found])
+                    place = np.concatenate([p for _, p in found])
+                    best = pd.DataFrame({"query_id": asked[row], "key": keys[place], "score": products[row, place]})
+                    yield best[best["score"] > -np.inf]
 
     best = (held.union(sent).repartition("part").sortWithinPartitions("part", "asks", "key")
             .mapInPandas(solve, "query_id bigint, key bigint, score double"))
