@@ -10,10 +10,13 @@ from claustro.session import new_output_dir
 # Rows of (id, few numbers) up to which a table is sent to every executor:
 # about 100 MB as a hash table. Longer ones are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
+# Rows sent to a Python worker at once. Texts can be long, and a worker keeps the memory it once needed.
+ROWS_AT_ONCE = 1_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet table of a folder."""
+    """One Parquet table of a folder; from then on the session sends Python workers ROWS_AT_ONCE rows at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
