@@ -8,6 +8,7 @@ votes wins for the host, and all pages of the host are read from there.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -42,6 +43,12 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _BESIDE = re.compile(r"(?<!\S)(?:has|with|no|without)[-_]\S*")
 
 
+@lru_cache(maxsize=10_000)
+def marking_words(value: str) -> frozenset[str]:
+    """The words of an attribute, in lower case; "mainText" and "main-text" both have two."""
+    return frozenset(w.lower() for w in _WORDS.findall(value))
+
+
 class Page(HTMLParser):
     """The containers of a page and its text in page order, each piece marked if beside the article."""
 
@@ -68,8 +75,8 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         values = dict(attrs)
-        words = {w.lower() for n in ("class", "id", "role") for w in _WORDS.findall(_BESIDE.sub("", values.get(n) or ""))}
-        name = ".".join([tag, *sorted({w.lower() for w in _WORDS.findall(values.get("class") or "")})])
+        words = marking_words(_BESIDE.sub("", " ".join(values.get(n) or "" for n in ("class", "id", "role"))))
+        name = ".".join([tag, *sorted(marking_words(values.get("class") or ""))])
         parent = self.open[-1]
         self.elements.append([tag, f"{self.elements[parent][1]}>{name}", parent, len(self.pieces), None,
                               1.5 if tag in ("article", "main") else 1.2 if words & BODY_WORDS else 1.0])
@@ -144,23 +151,38 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html
     A page without the host's winning container is read from its own best
     one. Null and empty pages, and pages without running text, give an empty
     text. Pages without a host vote together. Ties go to the last path by name.
+    The text of a page's own best container is kept from the first reading, so
+    only pages that voted for another path than their host are read again.
     """
 
-    @F.pandas_udf("string")
-    def vote(bodies: pd.Series) -> pd.Series:
-        return pd.Series([(found := Page(body or "").best()) and found[1] for body in bodies], dtype="object")
+    @F.pandas_udf("path string, text string")
+    def own_best(bodies: pd.Series) -> pd.DataFrame:
+        found = []
+        for body in bodies:
+            page = Page(body or "")
+            best = page.best()
+            found.append((best and best[1], page.text(best)))
+        return pd.DataFrame(found, columns=["path", "text"], dtype="object")
 
     @F.pandas_udf("string")
-    def main_text(bodies: pd.Series, paths: pd.Series) -> pd.Series:
+    def text_at(bodies: pd.Series, paths: pd.Series) -> pd.Series:
         texts = []
         for body, path in zip(bodies, paths):
             page = Page(body or "")
             texts.append(page.text((page.best(path) if path else None) or page.best()))
         return pd.Series(texts, dtype="object")
 
-    host = url_parts(url)[0]
-    votes = pages.select(host.alias("host"), vote(html).alias("path")).where("path IS NOT NULL").groupBy("host", "path").count()
-    winners = stored(votes.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path")), "host-paths")
-    read = pages.select(key, url, html, host.alias("page_host")).join(
-        sized(winners.withColumnRenamed("host", "page_host")), "page_host", "left")
-    return read.select(key, url, main_text(html, "path").alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+    host = url_parts(url)[0].alias("page_host")
+    first = stored(pages.select(F.col(key).alias("page"), F.col(url).alias("address"), host, own_best(html).alias("own"))
+                   .select("page", "address", "page_host", "own.*"), "page-texts")
+    votes = first.where("path IS NOT NULL").groupBy("page_host", "path").count()
+    winners = sized(stored(votes.groupBy("page_host").agg(F.max_by("path", F.struct("count", "path")).alias("winner")), "host-paths"))
+    # Rows that share a key are read again together.
+    again = sized(stored(first.join(winners, "page_host").where("path != winner").select(F.col("page").alias("other")).distinct(),
+                         "pages-to-read-again"))
+    reread = (pages.select(F.col(key).alias("page"), F.col(url).alias("address"), host, F.col(html).alias("body"))
+              .join(again, F.col("page").eqNullSafe(F.col("other")), "left_semi").join(winners, "page_host", "left")
+              .select("page", "address", text_at("body", "winner").alias("text")))
+    kept = first.join(again, F.col("page").eqNullSafe(F.col("other")), "left_anti").select("page", "address", "text")
+    return kept.union(reread).select(F.col("page").alias(key), F.col("address").alias(url), "text",
+                                     F.length("text").cast("bigint").alias("n_chars"))

@@ -33,6 +33,13 @@ def test_the_path_that_most_pages_of_a_host_vote_for_wins(spark):
     assert {r["text"] for r in found.collect()} == {"Short."}
 
 
+def test_pages_read_again_keep_repeated_and_null_keys(spark):
+    usual = "<body><div class=post><p>Short.</p></div><div class=quotes><p>{}</p></div></body>"
+    rows = [(key, "http://h.example/", usual.format("x" * n)) for key, n in [(1, 3), (1, 90), (None, 3), (None, 90), (2, 3), (2, 3)]]
+    found = html.extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert sorted((r["page_id"] or 0, r["text"]) for r in found) == [(k, "Short.") for k in (0, 0, 1, 1, 2, 2)]
+
+
 def test_longest_fitting_rule_decides(spark):
     rules = [urls.Rule("block", "net"), urls.Rule("allow", "example.net", "/en/"), urls.Rule("block", "a.example.net", "/en/x")]
     cases = {"http://NET/": "net/", "http://x.net/a?b": "net/", "http://xnet/": None, "http://example.net/en/1": "example.net/en/",
