@@ -86,6 +86,7 @@ _DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 
 _NUMERIC_KIND = "({a}.k IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT') OR {a}.k LIKE 'DECIMAL%')"
 _NUM_RE = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
+_FRACTION_RE = r"^[^eE]*\.\d*[1-9]\d*\s*$|[eE]-"
 _DATE_RE = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -124,7 +125,9 @@ def _num_bad(a: str, integer: bool) -> str:
     bad = f"({a}.p AND ({a}.z OR NOT {_num_ok(a)}))"
     if integer:
         v = _num_value(a)
-        bad = f"({bad} OR coalesce(({v}) <> floor({v}), false))"
+        # Values keep nine decimal places; the text shows a smaller fraction.
+        fraction = f"contains({a}.s, '.') AND {a}.s RLIKE r'{_FRACTION_RE}'"
+        bad = f"({bad} OR coalesce(({v}) <> floor({v}), false) OR coalesce({fraction}, false))"
     return bad
 
 
@@ -227,10 +230,13 @@ def parse_submission_documents(raw: DataFrame, seq_col: str = "submission_seq",
     """
     src = raw.dropDuplicates([seq_col]).select(
         F.col(seq_col).alias("seq"),
-        F.try_parse_json(payload_col).alias("_v"),
+        # The parser ignores what follows a value. Inside a list, with a 0 after it, a payload must be one value.
+        F.try_parse_json(F.concat(F.lit("["), payload_col, F.lit(",0]"))).alias("_list"),
         F.from_json(payload_col, SUBMISSION_SCHEMA).alias("_d"),
         F.regexp_like(F.col(payload_col), F.lit(r"^\s*\{")).alias("_object"),
     )
+    alone = F.expr("variant_get(_list, '$[1]', 'variant') IS NOT NULL AND variant_get(_list, '$[2]', 'variant') IS NULL")
+    src = src.withColumn("_v", F.when(alone, F.expr("variant_get(_list, '$[0]', 'variant')")))
     unit_names = UNIT_TEXT + UNIT_NUMS
     project_names = PROJECT_TEXT + PROJECT_NUMS + PROJECT_DATES
     leaves = src.selectExpr(

@@ -76,6 +76,12 @@ def classify_submissions_job(spark, folder):
     return c.select(F.col("seq").alias("submission_seq"), "status")
 
 
+def filing_status_job(spark, folder, year=2025):
+    """What each active university has sent for one year: filed, pending, rejected or missing."""
+    c, t = _classified(spark, folder)
+    return ingest.filing_status(c, t["universities"], t["annual_records"], year)
+
+
 def _with_ids(spark, folder):
     c, t = _classified(spark, folder)
     rei_base, child_base = ingest.id_bases(t["annual_records"], t["research_units"], t["research_projects"])
