@@ -227,7 +227,8 @@ def sort_units(units: DataFrame, key: str = "uni_nombre", direction: str = "asc"
     """Units ordered as the unit table sorts them, with a 1-based position.
 
     Text keys compare lower-cased with null as ""; numeric keys compare as
-    numbers with null as 0; equal keys fall back to uni_id ascending.
+    numbers with null as 0; equal keys fall back to uni_id ascending. Returns
+    position, uni_id and the sort column as stored.
     """
     from claustro.functions.ordering import with_position
 
@@ -239,9 +240,32 @@ def sort_units(units: DataFrame, key: str = "uni_nombre", direction: str = "asc"
         sort_key = F.coalesce(F.col(key).cast("decimal(38,2)"), F.lit(0).cast("decimal(38,2)"))
     else:
         raise ValueError(f"unknown sort key {key!r}")
-    keyed = units.select("uni_id", "uni_nombre", sort_key.alias("_key"))
+    keyed = units.select("uni_id", key, sort_key.alias("_key"))
     order = F.col("_key").desc() if direction.lower().startswith("desc") else F.col("_key").asc()
-    return with_position(keyed, [order, F.col("uni_id").asc()]).select("position", "uni_id", "uni_nombre")
+    return with_position(keyed, [order, F.col("uni_id").asc()]).select("position", "uni_id", key)
+
+
+def unit_table(requests, universities, records, units, query: str | None = None,
+               key: str = "uni_presupuesto_anual", direction: str = "desc") -> DataFrame:
+    """The dashboard's unit table: per request, the units of both sides that
+    contain the search text, ordered by a numeric column.
+
+    The text is looked for as search_units does: in the label, name, fields
+    and coverage, trimmed and without regard to case; a blank one keeps every
+    unit. Null sorts as 0; ties put side A first, then the lower uni_id. A
+    request's window holds the units of at most two records.
+    """
+    from claustro.operators.search import normalise_query
+
+    text = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in
+                                      ("label", "uni_nombre", "uni_campos_conocimiento", "uni_area_cobertura")]))
+    wanted = normalise_query(F.lit(query).cast("string"))
+    value = F.coalesce(F.col(key), F.lit(0))
+    order = value.desc() if direction.lower().startswith("desc") else value.asc()
+    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(order, "side", "uni_id"))
+    return (combined_units(requests, universities, records, units)
+            .where(wanted.isNull() | F.contains(text, wanted))
+            .select("request_id", rank.cast("bigint").alias("position"), "side", "label", "uni_id", "uni_nombre", key))
 
 
 # Order of the top-project list: amount, then side A first, external first, id.

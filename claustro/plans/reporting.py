@@ -6,9 +6,12 @@ name, and returns a lazy DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claustro.operators import audit, reports, retrieve, search, summary
+from claustro.operators import audit, overviews, reports, retrieve, search, summary
 from claustro.sources.tables import read_input, read_stored, read_tables
 
 
@@ -26,6 +29,37 @@ def university_summary_job(spark, folder):
     return summary.university_summary(rec, cat, uni, pry)
 
 
+def _runs(results) -> DataFrame:
+    """Results of several runs in one table, with the number of the run."""
+    return reduce(DataFrame.unionByName, [df.select(F.lit(i).alias("run"), "*") for i, df in enumerate(results, 1)])
+
+
+def university_summary_filtered_job(spark, folder, filters=(("UPUQTDX", 2024), (None, 2024), ("UPUQTDX", None))):
+    """The summary for each (acronym, year) filter, numbered by run."""
+    cat, rec, uni, pry = _t(spark, folder)
+    return _runs(summary.university_summary(rec, cat, uni, pry, siglas, anio) for siglas, anio in filters)
+
+
+def funding_source_totals_job(spark, folder):
+    _, rec, _, pry = _t(spark, folder)
+    return overviews.funding_source_totals(rec, pry)
+
+
+def national_totals_job(spark, folder):
+    cat, rec, uni, pry = _t(spark, folder)
+    return overviews.national_totals(rec, cat, uni, pry)
+
+
+def yearly_trends_job(spark, folder):
+    cat, rec, _, pry = _t(spark, folder)
+    return overviews.yearly_trends(rec, cat, pry)
+
+
+def knowledge_fields_job(spark, folder):
+    cat, rec, uni, _ = _t(spark, folder)
+    return overviews.knowledge_fields(rec, cat, uni)
+
+
 def university_summary_fanout_job(spark, folder):
     cat, rec, uni, pry = _t(spark, folder)
     return summary.university_summary_fanout(rec, cat, uni, pry)
@@ -81,6 +115,11 @@ def list_records_job(spark, folder, siglas=None, anio=None):
     return retrieve.list_records(rec, cat, siglas, anio)
 
 
+def list_records_filtered_job(spark, folder, filters=(("UPUQTDX", 2024), ("", 2024), ("UPUQTDX", None), (None, 0), ("upuqtdx", None))):
+    """The record list for each (acronym, year) filter, numbered by run."""
+    return _runs(list_records_job(spark, folder, siglas, anio) for siglas, anio in filters)
+
+
 def latest_record_job(spark, folder):
     cat, rec, _, _ = _t(spark, folder)
     return retrieve.latest_record(rec, cat)
@@ -139,6 +178,16 @@ def sort_units_job(spark, folder, key="uni_nombre", direction="asc"):
     return reports.sort_units(_t(spark, folder)[2], key, direction)
 
 
+def sort_units_numeric_job(spark, folder):
+    """Units by support staff, the most first."""
+    return sort_units_job(spark, folder, "uni_num_personal_apoyo", "desc")
+
+
+def unit_table_job(spark, folder, query=" INVESTIGACIÓN ", key="uni_presupuesto_anual", direction="desc"):
+    cat, rec, uni, _ = _t(spark, folder)
+    return reports.unit_table(_requests(spark, folder), cat, rec, uni, query, key, direction)
+
+
 def _tables(spark, folder):
     return read_stored(spark, folder)
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Row
 
 from claustro import schemas
-from claustro.operators import documents, ingest, reports, retrieve, search, summary, validate
+from claustro.operators import documents, ingest, overviews, reports, retrieve, search, summary, validate
 
 
 def _catalog(spark):
@@ -78,6 +78,31 @@ def test_statuses(spark):
     ]
 
 
+def test_a_payload_is_one_object_and_integers_have_no_fraction(spark):
+    # Payloads made up for the test.
+    raw = [_payload() + _payload(), _payload() + " tail", _payload() + "]", _payload() + ", 0", f" {_payload()}\n", f"[{_payload()}]"]
+    raw += [_payload(rei={"total_estudiantes": x}) for x in (1.0000000001, "2.00000000001", 1e-12, 3.0, 1.5e7, "4.0")]
+    docs = documents.parse_submissions(spark.createDataFrame([(i, None, p) for i, p in enumerate(raw)], schemas.SUBMISSIONS))
+    assert {r["submission_seq"] for r in docs.where("NOT schema_error").collect()} == {4, 9, 10, 11}
+
+
+def test_filing_status(spark):
+    sent = [(1, 2025, "created", False), (1, 2025, "duplicate", False), (2, 2025, "invalid_record", False), (2, 2024, "created", False),
+            (3, 2025, "duplicate", False), (None, 2025, "schema_error", True)]
+    classified = spark.createDataFrame(sent, "cat_id bigint, anio_key int, status string, schema_error boolean")
+    universities = spark.createDataFrame([(i, f"U{i}", i != 5 or None) for i in range(1, 6)], "cat_id bigint, cat_siglas string, cat_activa boolean")
+    records = _records(spark, [{"rei_id": 1, "rei_cat_id": 3, "rei_anio": 2025}, {"rei_id": 2, "rei_cat_id": 2, "rei_anio": 2022},
+                               {"rei_id": 3, "rei_cat_id": 4, "rei_anio": 2026}])
+    found = ingest.filing_status(classified, universities, records, 2025).orderBy("cat_id").collect()
+    assert [tuple(r)[2:] for r in found] == [("pending", 2, None), ("rejected", 1, 2022), ("filed", 1, 2025), ("missing", 0, None)]
+
+
+def test_knowledge_fields_as_list_or_text(spark):
+    texts = ['["Agua, suelo", " agua "]', "Agua, agua,, Suelo ", '["a", 1]', '["a"] x', "[]", "", None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(overviews.field_names("t")).collect()
+    assert [r[0] for r in found] == [["agua, suelo", "agua"], ["agua", "suelo"], ['["a"', "1]"], ['["a"] x'], [], [], None]
+
+
 def test_stored_key_wins(spark):
     stored = [{"rei_id": 7, "rei_cat_id": 1, "rei_anio": 2025}]
     assert _classify(spark, [_payload()], stored) == ["duplicate"]
