@@ -122,15 +122,15 @@ class Trie:
 
     words: np.ndarray       # in ascending order
     counts: np.ndarray      # 0 where the word's own entry is in an earlier file
-    escapes: np.ndarray     # minus log10 of what the discounts leave, in steps
+    followed: np.ndarray    # sum of the successors' counts in this file
     pointers: Monotone      # first successor of each word, and the end
     successors: np.ndarray  # ascending within each word
-    shares: np.ndarray      # minus log10 of the discounted share of the word's count, in steps
+    times: np.ndarray       # log10 of each successor's count, in steps
 
     def to_bytes(self) -> bytes:
         """All arrays one after another, each from a multiple of 8 bytes, after their lengths."""
-        arrays = (self.words, self.counts, self.escapes, self.pointers.low, self.pointers.bits, self.pointers.ones,
-                  self.successors, self.shares)
+        arrays = (self.words, self.counts, self.followed, self.pointers.low, self.pointers.bits, self.pointers.ones,
+                  self.successors, self.times)
         return b"".join([np.array([len(a) for a in arrays], dtype=np.int64).tobytes(),
                          *(a.tobytes() + b"\0" * (-a.nbytes % 8) for a in arrays)])
 
@@ -139,7 +139,7 @@ class Trie:
         """The trie of a file, read only where it is searched."""
         data, arrays = np.memmap(path, dtype=np.uint8, mode="r"), []
         at = 64
-        for size, kind in zip(data[:at].view(np.int64), ("i8", "i8", "u2", "u1", "u8", "i8", "u4", "u2")):
+        for size, kind in zip(data[:at].view(np.int64), ("i8", "i8", "i8", "u1", "u8", "i8", "u4", "u2")):
             end = at + int(size) * np.dtype(kind).itemsize
             arrays.append(data[at:end].view(kind))
             at = end + -end % 8
@@ -150,8 +150,8 @@ class Trie:
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return at, self.words[at] == words
 
-    def share(self, at: np.ndarray, successors: np.ndarray) -> np.ndarray:
-        """Discounted share of each successor after the word at each place; 0 if not listed there."""
+    def times_after(self, at: np.ndarray, successors: np.ndarray) -> np.ndarray:
+        """How often each successor came after the word at each place; 0 if not listed there."""
         if not len(self.successors):
             return np.zeros(len(at))
         low, end = self.pointers[at], self.pointers[at + 1]
@@ -162,35 +162,39 @@ class Trie:
             low, high = np.where(after, middle + 1, low), np.where(after, high, np.minimum(middle, high))
         place = np.minimum(low, len(self.successors) - 1)
         listed = (low < end) & (self.successors[place] == successors)
-        return np.where(listed, 10.0 ** (-STEP * self.shares[place]), 0.0)
+        return np.where(listed, 10.0 ** (STEP * self.times[place]), 0.0)
 
 
 def build_trie(rows: pd.DataFrame) -> Trie:
-    """A trie file from rows word, successor (null: the word itself), count and value (a share), sorted by the first two."""
-    steps = np.minimum(np.round(-np.log10(np.maximum(rows["value"].to_numpy(), 1e-15)) / STEP), 65535).astype(np.uint16)
-    every, own = rows["word"].to_numpy(), rows["successor"].isna().to_numpy()
+    """A trie file from rows word, successor (-1: the word itself) and count, sorted by the first two."""
+    every, count, own = rows["word"].to_numpy(), rows["count"].to_numpy(), rows["successor"].to_numpy() < 0
     words = np.unique(every)
-    counts, escapes = np.zeros(len(words), np.int64), np.zeros(len(words), np.uint16)
-    at = np.searchsorted(words, every[own])
-    counts[at], escapes[at] = rows["count"].to_numpy()[own], steps[own]
+    counts = np.zeros(len(words), np.int64)
+    counts[np.searchsorted(words, every[own])] = count[own]
     pointers = np.append(np.searchsorted(every[~own], words), (~own).sum())
-    return Trie(words, counts, escapes, Monotone.of(pointers), rows["successor"].to_numpy()[~own].astype(np.uint32), steps[~own])
+    followed = np.diff(np.append(0, np.cumsum(count[~own]))[pointers])
+    times = np.round(np.log10(count[~own]) / STEP).astype(np.uint16)
+    return Trie(words, counts, followed, Monotone.of(pointers), rows["successor"].to_numpy()[~own].astype(np.uint32), times)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Names of the trie's files and totals over the training tokens."""
+    """Names of the trie's files, totals over the training tokens and what is taken off the count of each pair."""
 
     files: list[str]
     tokens: int
     distinct: int
+    discount: float
 
 
-def fit_language_model(docs: DataFrame, text: str = "text", least_count: int = 3, discount: float = 0.75) -> LanguageModel:
+def fit_language_model(docs: DataFrame, text: str = "text", least_count: int = 1, discount: float | None = None) -> LanguageModel:
     """Count all words and word pairs of the texts and lay them out as a trie.
 
-    Every word is kept. Pairs seen fewer than `least_count` times are left to
-    the second word's own probability; `discount` is taken off the other counts.
+    Every word is kept, and every pair seen at least `least_count` times; rarer
+    ones are left to the second word's own probability. `discount` is taken off
+    the count of each pair. By default it follows from how many pairs were seen
+    once and twice, as n1 / (n1 + 2 n2): the more pairs are seen only once, the
+    less a single sighting says. One pair added to each keeps it between 0 and 1.
     """
     bodies = docs.select(utf8(text).alias("body"))
 
@@ -207,16 +211,13 @@ def fit_language_model(docs: DataFrame, text: str = "text", least_count: int = 3
     grams = stored(bodies.mapInPandas(count_grams, "word bigint, successor bigint, count int")
                    .groupBy("word", "successor").agg(F.sum("count").alias("count"))
                    .where((F.col("successor") < 0) | (F.col("count") >= least_count)), "gram-counts")
-    words, pairs = grams.where("successor < 0").select("word", "count"), grams.where("successor >= 0")
-    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    kept = pairs.groupBy("word").agg(F.sum(F.col("count") - discount).alias("kept"))
-    own = words.join(kept, "word", "left").select(
-        "word", F.lit(None).cast("bigint").alias("successor"), "count",
-        (1 - F.coalesce("kept", F.lit(0.0)) / F.col("count")).alias("value"))
-    shares = pairs.join(words.withColumnRenamed("count", "all"), "word").select(
-        "word", "successor", "count", ((F.col("count") - discount) / F.col("all")).alias("value"))
-    entries = stored(own.union(shares), "trie-entries")
-    return LanguageModel(_write_files(entries), tokens, distinct)
+    single, pair = F.col("successor") < 0, F.col("successor") >= 0
+    tokens, distinct, once, twice = grams.agg(
+        F.coalesce(F.sum(F.when(single, F.col("count"))), F.lit(0)), F.count_if(single),
+        F.count_if(pair & (F.col("count") == 1)), F.count_if(pair & (F.col("count") == 2))).first()
+    if discount is None:
+        discount = (once + 1) / (once + 1 + 2 * (twice + 1))
+    return LanguageModel(_write_files(grams), tokens, distinct, discount)
 
 
 def _write_files(entries: DataFrame) -> list[str]:
@@ -231,7 +232,7 @@ def _write_files(entries: DataFrame) -> list[str]:
     # A text file takes the bytes as they are, on any file system that Spark writes to; each task writes one.
     folder = new_output_dir(spark, "trie")
     (entries.repartitionByRange(max(FEWEST_FILES, entries.count() // FILE_ENTRIES), "word", "successor")
-     .sortWithinPartitions("word", F.col("successor").asc_nulls_first())
+     .sortWithinPartitions("word", "successor")
      .mapInPandas(build, "body binary").select(F.col("body").cast("string")).write.text(folder))
     paths = [r["path"] for r in spark.read.format("binaryFile").load(folder).where("length > 0").select("path").collect()]
     for path in paths:
@@ -242,25 +243,27 @@ def _write_files(entries: DataFrame) -> list[str]:
 def token_probabilities(tokens: np.ndarray, before: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Training count, own probability and probability after the token before it, of each token."""
     words, at = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-    counts, left = np.zeros(len(words), np.int64), np.ones(len(words))
+    counts, kept = np.zeros(len(words), np.int64), np.zeros(len(words))
     token, context = at[:len(tokens)], at[len(tokens):]
     order = np.argsort(context, kind="stable")
-    contexts, keys, shares = context[order], successor_key(tokens[order]), np.zeros(len(tokens))
+    contexts, keys, times = context[order], successor_key(tokens[order]), np.zeros(len(tokens))
     for name in model.files:
         trie = Trie.mapped(SparkFiles.get(name))
         low, high = np.searchsorted(words, trie.words[0]), np.searchsorted(words, trie.words[-1], side="right")
         if low == high:
             continue
         place, there = trie.find(words[low:high])
-        own = there & (trie.counts[place] > 0)
-        counts[low:high][own] = trie.counts[place[own]]
-        left[low:high][own] = 10.0 ** (-STEP * trie.escapes[place[own]])
+        # A word's successors may go on in the next file, so all figures are added.
+        known = place[there]
+        counts[low:high][there] += trie.counts[known]
+        kept[low:high][there] += trie.followed[known] - model.discount * (trie.pointers[known + 1] - trie.pointers[known])
         start, end = np.searchsorted(contexts, (low, high))
         found = np.flatnonzero(there[contexts[start:end] - low]) + start
-        # A word's successors may go on in the next file, so the shares are added.
-        shares[order[found]] += trie.share(place[contexts[found] - low], keys[found])
+        times[order[found]] += trie.times_after(place[contexts[found] - low], keys[found])
     alone = (counts[token] + ADDED) / (model.tokens + ADDED * (model.distinct + 1))
-    return counts[token], alone, shares + left[context] * alone
+    seen = np.maximum(counts, 1)
+    shares = np.where(times > 0, times - model.discount, 0.0) / seen[context]
+    return counts[token], alone, shares + (1 - kept / seen)[context] * alone
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:

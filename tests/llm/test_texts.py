@@ -84,6 +84,15 @@ def test_language_model_equals_counting_by_hand(spark):
         assert row["base_score"] == pytest.approx(base) and row["score"] == pytest.approx(score, abs=0.01)
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    # Made-up texts: every pair occurs once, and all words are equally frequent.
+    docs = spark.createDataFrame([(0, "a b c d"), (1, "c a d b")], "doc_id bigint, text string")
+    asked = spark.createDataFrame([(0, "a b c d"), (1, "b a c d")], "doc_id bigint, text string")
+    seen, unseen = ngrams.score_texts(asked, ngrams.fit_language_model(docs)).orderBy("doc_id").collect()
+    assert seen["base_score"] == pytest.approx(unseen["base_score"])
+    assert seen["score"] > unseen["score"] + 0.4
+
+
 def test_long_texts_are_cut_at_white_space_only():
     text = LONG.encode() * 3
     assert b"".join(ngrams.pieces(text)) == text
