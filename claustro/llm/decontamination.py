@@ -30,16 +30,22 @@ class Segments:
     """Segments of one block of benchmark items and the places of their q-grams."""
 
     item: np.ndarray      # row of the segment's item in the block
-    texts: np.ndarray     # segment bytes, padded with 0 to the longest
+    text: np.ndarray      # bytes of all items, padded with 0 by the longest segment
+    begin: np.ndarray     # place of each segment in the text, ascending
     length: np.ndarray
     budget: np.ndarray    # edits allowed
     least: np.ndarray     # shared q-grams that the budget leaves at least
     grams: np.ndarray     # distinct q-grams, sorted
-    first: np.ndarray     # first place of each in the two arrays below, and the end
-    segment: np.ndarray
-    offset: np.ndarray
+    first: np.ndarray     # first entry of each in the next three arrays, and the end
+    place: np.ndarray     # where the q-gram is in the text
+    low: np.ndarray       # the segments that hold it there: the first,
+    high: np.ndarray      # and the one after the last
     likely: np.ndarray    # hashed q-grams, to skip most of a text at once
 
+    @property
+    def longest(self) -> int:
+        return int(self.length.max(initial=1))
+
 
 def normalised(text: bytes | None) -> bytes:
     """Lower case, with every run of white space as one space."""
@@ -60,29 +66,37 @@ def _hashed(codes: np.ndarray) -> np.ndarray:
 
 
 def index_segments(items: list[bytes], length: int, edit_share: float) -> Segments:
-    """Cut items into segments of `length` bytes, half overlapping, and index their q-grams.
+    """Cut items into segments of `length` bytes, one every `length` / 16 bytes, and index their q-grams.
 
-    A shorter item is one segment. Where `edit_share` of a short segment would
-    leave no shared q-gram, fewer edits are allowed. Items below one q-gram
-    have no segment and are never found.
+    A passage of 17/16 of `length` thus holds a whole segment wherever it
+    starts. A shorter item is one segment. Where `edit_share` of a short
+    segment would leave no shared q-gram, fewer edits are allowed. Items below
+    one q-gram have no segment and are never found.
     """
-    parts = [(i, text[at:at + length]) for i, text in enumerate(items) if len(text) >= GRAM
-             for at in sorted({*range(0, max(1, len(text) - length + 1), length // 2), max(0, len(text) - length)})]
-    sizes = np.array([len(p) for _, p in parts], dtype=np.int64)
+    starts = np.cumsum([0] + [len(t) for t in items])
+    parts = [(i, starts[i] + at, min(length, len(text))) for i, text in enumerate(items) if len(text) >= GRAM
+             for at in sorted({*range(0, max(1, len(text) - length + 1), max(1, length // 16)), max(0, len(text) - length)})]
+    item, begin, sizes = np.array(parts, dtype=np.int64).reshape(-1, 3).T
     budget = np.minimum((sizes * edit_share).astype(np.int64), sizes // GRAM - 1)
-    codes = [q_grams(np.frombuffer(p, np.uint8)) for _, p in parts]
-    every = np.concatenate(codes) if codes else np.empty(0, "<u8")
-    order = np.argsort(every, kind="stable")
-    grams, first = np.unique(every[order], return_index=True)
-    texts = np.zeros((len(parts), max([1, *sizes])), dtype=np.uint8)
-    for row, (_, part) in enumerate(parts):
-        texts[row, :len(part)] = np.frombuffer(part, np.uint8)
+    text = np.frombuffer(b"".join(items) + b"\0" * int(sizes.max(initial=1)), np.uint8)
+    # q-grams that run over the end of an item are in no segment.
+    codes = q_grams(text)
+    low = np.searchsorted(begin + sizes, np.arange(len(codes)) + GRAM)
+    high = np.searchsorted(begin, np.arange(len(codes)), side="right")
+    place = np.flatnonzero(low < high)
+    place = place[np.argsort(codes[place], kind="stable")]
+    grams, first = np.unique(codes[place], return_index=True)
     likely = np.zeros(1 << _FILTER_BITS, dtype=bool)
     likely[_hashed(grams)] = True
-    return Segments(np.array([i for i, _ in parts], dtype=np.int64), texts, sizes, budget, sizes + 1 - (budget + 1) * GRAM,
-                    grams, np.append(first, len(every)),
-                    np.repeat(np.arange(len(parts)), [len(c) for c in codes])[order],
-                    np.concatenate([np.arange(len(c)) for c in codes] or [np.empty(0, np.int64)])[order], likely)
+    return Segments(item, text, begin, sizes, budget, sizes + 1 - (budget + 1) * GRAM,
+                    grams, np.append(first, len(place)), place, low[place], high[place], likely)
+
+
+def _ranges(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges, one range after another, and the row of each number's range."""
+    sizes = end - first
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(row)) + (first - np.cumsum(sizes) + sizes)[row], row
 
 
 def candidate_regions(text: np.ndarray, index: Segments) -> tuple[np.ndarray, np.ndarray]:
@@ -105,12 +119,11 @@ def candidate_regions(text: np.ndarray, index: Segments) -> tuple[np.ndarray, np
     np.add.at(cover, dense + least, -1)
     kept = np.cumsum(cover[:-1]) > 0
     at, gram = at[kept], gram[kept]
-    counts = index.first[gram + 1] - index.first[gram]
-    places = np.repeat(index.first[gram] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    segment = index.segment[places]
+    entry, hit = _ranges(index.first[gram], index.first[gram + 1])
+    segment, row = _ranges(index.low[entry], index.high[entry])
     width = index.budget[segment] + 1
-    band = (np.repeat(at, counts) - index.offset[places]) // width
-    span = len(text) + index.texts.shape[1] + 2
+    band = ((at[hit] - index.place[entry])[row] + index.begin[segment]) // width
+    span = len(text) + index.longest + 2
     keys, shared = np.unique(np.concatenate([segment * (2 * span) + band + span, segment * (2 * span) + band - 1 + span]),
                              return_counts=True)
     segment, band = keys // (2 * span), keys % (2 * span) - span
@@ -123,11 +136,11 @@ def edits_in_band(text: np.ndarray, index: Segments, segment: np.ndarray, diagon
     margin = int(index.budget.max(initial=0)) + 1
     width = 4 * margin
     steps = np.arange(width)
-    padded = np.concatenate([np.zeros(width, np.uint8), text, np.zeros(index.texts.shape[1] + 2 * width, np.uint8)])
-    start = np.clip(diagonal - margin + width, 0, len(padded) - index.texts.shape[1] - width)
+    padded = np.concatenate([np.zeros(width, np.uint8), text, np.zeros(index.longest + 2 * width, np.uint8)])
+    start = np.clip(diagonal - margin + width, 0, len(padded) - index.longest - width)
     cost = np.zeros((len(segment), width), dtype=np.int32)
-    for row in range(index.texts.shape[1]):
-        differs = padded[start[:, None] + row + steps] != index.texts[segment, row][:, None]
+    for row in range(index.longest):
+        differs = padded[start[:, None] + row + steps] != index.text[index.begin[segment] + row][:, None]
         left_out = np.full_like(cost, 1 << 20)
         left_out[:, :-1] = cost[:, 1:] + 1
         now = np.minimum(cost + differs, left_out)
@@ -142,7 +155,7 @@ def passages(texts: list[bytes], index: Segments, most_bytes: int = 1 << 20) ->
     Short texts are searched together and long ones in overlapping pieces, so
     memory stays bounded whatever the lengths.
     """
-    overlap = 2 * index.texts.shape[1] + 8 * int(index.budget.max(initial=0)) + 8
+    overlap = 2 * index.longest + 8 * int(index.budget.max(initial=0)) + 8
     pieces: list[tuple[int, bytes]] = []
     size = 0
     for row, text in enumerate(texts):
@@ -178,6 +191,10 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", t
     blocks of at most about `block_bytes` of text; each is sent to all tasks
     and costs one pass over the documents. Null and empty texts hold no
     passage. Items with equal text are found together.
+
+    Every passage of at least 17/16 of `segment_bytes` (85 bytes by default)
+    is found wherever it starts in the item, with up to `edit_share` of
+    `segment_bytes` edits. Items below `segment_bytes` are found as a whole.
     """
     schema = T.StructType([docs.schema[key], T.StructField(item, benchmark.schema[item].dataType),
                            *(T.StructField(n, T.IntegerType()) for n in ("segments_found", "segments", "edits"))])

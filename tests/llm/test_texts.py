@@ -127,6 +127,18 @@ def test_benchmark_passages_are_found_with_few_edits_only(spark, odd_docs):
     assert decontamination.find_benchmark(docs, benchmark.limit(0)).count() == 0
 
 
+def test_part_of_a_benchmark_item_is_found_wherever_it_starts(spark):
+    item = " ".join(f"{word}{n}" for n in range(7) for word in ("river", "mill", "summer", "source", "sea"))
+    starts = range(len(item) - 85 + 1)
+    texts = [f"{LONG[:300]}{item[at:at + 85]} {LONG[:300]}" for at in starts]
+    # The same parts with made-up slips: a letter too many, one wrong and one missing.
+    texts += [t[:310] + "x" + t[310:330] + "#" + t[331:350] + t[351:] for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(4, "another item that no text has any part of, " * 3), (5, item)], "item_id bigint, text string")
+    found = decontamination.find_benchmark(docs, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, 5) for i in range(len(texts))]
+
+
 @pytest.mark.parametrize("budget", range(0, 24))
 def test_budget_is_met_as_near_as_any_choice_does(budget):
     lengths, counts = [0, 3, 5, 7], [2, 2, 1, 1]
