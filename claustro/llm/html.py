@@ -1,13 +1,15 @@
 """Main text of web pages, by a consensus on where each host keeps it.
 
-Every page's containers are scored by the running text they hold. Each page
-votes for the tag-and-class path of its best container; the path with most
-votes wins for the host, and all pages of the host are read from there.
+Every page's containers are scored by the running text they hold. The best one
+may be only a part of the article, so it is widened to the element that holds
+all parts. Each page votes for the tag-and-class path of that element; the path
+with most votes wins for the host, and all pages of the host are read from there.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -58,6 +60,8 @@ class Page(HTMLParser):
         self.elements: list[list] = [["", "", -1, 0, None, 0.0]]
         self.open, self.side, self.links = [0], 0, 0
         self.aside: set[int] = set()
+        # Characters of running text by the container right around them.
+        self.running: Counter[int] = Counter()
         self.pieces: list[tuple[str | None, bool]] = []
         self.feed(html)
         self.close()
@@ -100,6 +104,7 @@ class Page(HTMLParser):
         weight, at = float(len(data.strip())), self.open[-1]
         while at > 0 and (self.elements[at][0] in INLINE or self.elements[at][0] in PARAGRAPHS):
             at = self.elements[at][2]
+        self.running[at] += int(weight)
         while at >= 0 and weight >= 1:
             self.elements[at].append(weight)
             at, weight = self.elements[at][2], weight / 2
@@ -129,9 +134,38 @@ class Page(HTMLParser):
         element[4] = len(self.pieces)
 
     def best(self, path: str | None = None) -> list | None:
-        """The container with most running text, of those at a path if given; the outer one on a tie."""
+        """The element around all parts of the text whose main part scores best, of those at a path if given.
+
+        The outer one of two containers wins a tie.
+        """
         scored = [(e[5] * sum(e[6:]), -k) for k, e in enumerate(self.elements) if len(e) > 6 and path in (None, e[1])]
-        return self.elements[-max(scored)[1]] if scored else None
+        return self.elements[self._whole(-max(scored)[1], path is None)] if scored else None
+
+    def _whole(self, part: int, widen: bool) -> int:
+        """The element that holds the article of which a container is part.
+
+        That is the article element around it. Without one, it is the outermost
+        parent of parts that are built alike. If `widen`, a parent with any
+        other running text counts too, but not the page's body, which also
+        holds what the site adds.
+        """
+        at = part
+        while at > 0 and self.elements[at][0] != "article":
+            at = self.elements[at][2]
+        if at > 0:
+            return at
+        held = [self.running[k] for k in range(len(self.elements))]
+        for k in range(len(held) - 1, 0, -1):
+            held[self.elements[k][2]] += held[k]
+        alike = Counter((e[2], e[0] if e[0] == "section" else e[1]) for e, n in zip(self.elements, held) if n)
+        at = whole = part
+        while at > 0:
+            tag, path, parent = self.elements[at][:3]
+            more = widen and at == whole and held[parent] > held[at] and self.elements[parent][0] not in ("", "html", "body")
+            if more or alike[parent, tag if tag == "section" else path] > 1:
+                whole = parent
+            at = parent
+        return whole
 
     def text(self, container: list | None) -> str:
         """The container's blocks, each with single spaces, joined by an empty line."""

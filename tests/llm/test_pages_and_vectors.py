@@ -33,6 +33,28 @@ def test_the_path_that_most_pages_of_a_host_vote_for_wins(spark):
     assert {r["text"] for r in found.collect()} == {"Short."}
 
 
+@pytest.mark.parametrize("page", [
+    "<body><article><section>{}</section><section>{}</section></article><div>Site</div></body>",
+    "<body><article><div class=lead><p>{}</p></div><div class=rest><p>{}</p></div></article><div>Site</div></body>",
+    "<body><div class=story><div class=lead><p>{}</p></div><div class=rest><p>{}</p></div></div><div>Site</div></body>",
+    "<body><div class=story><div class=lead><p>{}</p></div><p>{}</p></div><div>Site</div></body>",
+    "<body><div class=page><div class=row><div><p>{}</p></div></div><div class=row><div><p>{}</p></div></div></div><div>Site</div></body>",
+    "<body><section class=lead>{}</section><section class=rest>{}</section></body>",
+])
+def test_all_parts_of_an_article_are_kept(spark, page):
+    parts = [("a" * 1000, "b" * 200), ("a" * 150, "b" * 900), ("a" * 500, "b" * 20)]
+    rows = [(i, "http://h.example/", page.format(*both)) for i, both in enumerate(parts)]
+    found = html.extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: "\n\n".join(both) for i, both in enumerate(parts)}
+
+
+def test_pages_with_more_parts_than_their_host_usually_has_keep_them(spark):
+    part = "<div class=part><p>{}</p></div>"
+    rows = [(i, "http://h.example/", "<body>" + part.format("a" * 90) + (part.format("b" * 30) if i == 4 else "")) for i in range(5)]
+    found = html.extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: "a" * 90 + ("\n\n" + "b" * 30 if i == 4 else "") for i in range(5)}
+
+
 def test_pages_read_again_keep_repeated_and_null_keys(spark):
     usual = "<body><div class=post><p>Short.</p></div><div class=quotes><p>{}</p></div></body>"
     rows = [(key, "http://h.example/", usual.format("x" * n)) for key, n in [(1, 3), (1, 90), (None, 3), (None, 90), (2, 3), (2, 3)]]
