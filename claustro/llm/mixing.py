@@ -98,7 +98,7 @@ def _plan(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3, seed: int = 42,
-                key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+                key: str = "doc_id", text: str = "text", source: str = "source", row: str | None = None) -> DataFrame:
     """How many times each document enters the mix.
 
     Returns key, size (words; 0 for a null text), source_size, target (words
@@ -106,10 +106,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
     times size). Sources are taken in code-point order, null last, and get
     the weights in turn; a null source is a source. Documents without a word
     have no copies. The same rows and seed give the same mix.
+
+    Keys may be null or repeat; each row is counted and drawn by itself. To
+    tell such rows apart, name a column that numbers them as `row`; it is
+    returned in place of the key. Of rows with the same key and length, those
+    with the lowest numbers are drawn first.
     """
+    ident = row or key
     body = F.coalesce(F.col(text), F.lit(""))
     order = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(DRAW_PARTS)).cast("int")
-    sizes = stored(docs.select(key, F.col(source).alias("source"), F.regexp_count(body, F.lit(WORD)).cast("bigint").alias("size"),
+    sizes = stored(docs.select(*dict.fromkeys([key, ident]), F.col(source).alias("source"), F.regexp_count(body, F.lit(WORD)).cast("bigint").alias("size"),
                                order.alias("part")), "mix-sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     numbered = stored(with_position(totals, [F.col("source").asc_nulls_last()], "source_no"), "mix-sources")
@@ -124,10 +130,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
     quotas = stored(cells.withColumn("before", before).join(plan, ["source_no", "size"])
                     .select("source_no", "source_size", "target", "size", "part", "repeats",
                             F.greatest(F.col("more") - F.col("before"), F.lit(0)).alias("quota")), "mix-quotas")
-    rank = F.row_number().over(Window.partitionBy("source_no", "size", "part").orderBy(F.xxhash64(key, F.lit(seed)), key))
+    rank = F.row_number().over(Window.partitionBy("source_no", "size", "part").orderBy(F.xxhash64(key, F.lit(seed)), key, ident))
     drawn = (sizes.join(targets.select("source", "source_no"), sizes["source"].eqNullSafe(targets["source"]))
-             .select(key, "source_no", sizes["size"], "part").withColumn("rank", rank)
+             .select(*dict.fromkeys([key, ident]), "source_no", sizes["size"], "part").withColumn("rank", rank)
              .join(quotas, ["source_no", "size", "part"]))
     copies = F.when(F.col("size") > 0, F.col("repeats") + (F.col("rank") <= F.col("quota")).cast("bigint")).otherwise(F.lit(0))
     return (drawn.withColumn("copies", copies)
-            .select(key, "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+            .select(ident, "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))

@@ -9,6 +9,7 @@ the tables of the folder. All stages but the last return the columns of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claustro.llm import decontamination, mixing, quality, simhash, toxicity
 from claustro.llm.common import sized, stored, table, without
@@ -41,9 +42,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents of the mix, each with its number of copies and the figures behind it."""
-    mix = stored(mixing.mix_sources(docs, weights=(5, 2, 1), most_repeats=3).where("copies > 0"), "mix")
-    return docs.join(sized(mix), "doc_id")
+    """The documents of the mix, each with its number of copies and the figures behind it.
+
+    Ids can be null or repeat, so the rows are numbered; the numbers are stored to stay the same when read again.
+    """
+    rows = stored(docs.withColumn("mix_row", F.monotonically_increasing_id()), "rows-to-mix")
+    mix = stored(mixing.mix_sources(rows, weights=(5, 2, 1), most_repeats=3, row="mix_row").where("copies > 0"), "mix")
+    return rows.join(sized(mix), "mix_row").drop("mix_row")
 
 
 STAGES = [

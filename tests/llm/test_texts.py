@@ -159,6 +159,20 @@ def test_mix_meets_targets_and_counts_every_document(spark, odd_docs):
     assert mixing.mix_sources(odd_docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_keep_null_and_repeated_ids(spark):
+    rows = [(None if i % 4 == 0 else i // 8, f"{i} " + "w " * (i % 9), "abc"[i % 3]) for i in range(240)]
+    # One row is repeated as a whole.
+    rows += [(500, "same words", "a")] * 5
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    found = Counter((r["doc_id"], r["text"], r["source"]) for r in mixed)
+    assert not found - Counter(rows) and any(r["doc_id"] is None for r in mixed)
+    assert all(len((r["text"]).split()) == r["size"] for r in mixed)
+    for source in "abc":
+        [target] = {r["target"] for r in mixed if r["source"] == source}
+        assert sum(r["taken"] for r in mixed if r["source"] == source) == pytest.approx(target, abs=5)
+
+
 def test_classifiers_learn_made_up_marks(spark):
     good, bad = "The committee met on Tuesday and agreed on a plan for the coming year. ", "BUY NOW $$$ >>> 77 77 77 *** "
     rude = "you are a stupid worthless idiot and everyone knows it "
