@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claustro.llm import decontamination, html, language, mixing, nearest, ngrams, quality, simhash, toxicity, urls
+from claustro.llm import (decontamination, html, language, mixing, nearest, ngrams, quality, simhash, toxicity, urls, vector_groups,
+                          whitening)
 from claustro.llm.common import fold, table
 
 
@@ -80,3 +81,33 @@ def judge_urls_job(spark: SparkSession, folder: str) -> DataFrame:
     rules = [urls.Rule("block", "net"), urls.Rule("allow", "example.net", "/en/"),
              urls.Rule("block", "example.com", "/de/"), urls.Rule("allow", "org", "/fr/")]
     return urls.judge_urls(table(spark, folder, "pages"), rules)
+
+
+def near_duplicate_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label that are linked by a cosine of 0.93 or more, and the one kept of each."""
+    return vector_groups.near_duplicate_vectors(table(spark, folder, "embeddings"), min_cosine=0.93)
+
+
+def whiten_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's four leading whitened components, fitted on the distinct vectors of whole-number entries.
+
+    deviation is the squared distance from the mean times n squared, exact; null if it exceeds a bigint.
+    """
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    rows = table(spark, folder, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+    fitted = whitening.fit_whitening(rows.select("vector").distinct(), components=4)
+    sums = F.array(*(F.lit(int(s)) for s in fitted.sums)).cast("array<bigint>")
+
+    def added(of: Column) -> Column:
+        return F.aggregate(of, F.lit(0).cast("bigint"), lambda total, x: total + x).cast("decimal(38,0)")
+
+    n = F.lit(fitted.n).cast("decimal(19,0)")
+    squares, products = F.transform("vector", lambda x: x * x), F.zip_with("vector", sums, lambda x, s: F.coalesce(x * s, F.lit(0)))
+    constant = F.lit(str(sum(int(s) ** 2 for s in fitted.sums))).cast("decimal(38,0)")
+    deviation = n * n * added(squares) - 2 * n * added(products) + constant
+    explained = F.array(*(F.lit(float(x)) for x in fitted.explained)).cast("array<double>")
+    return (rows.select("vec_id", deviation.try_cast("bigint").alias("deviation"), F.posexplode(fitted.whiten(F.col("vector"))))
+            .select("vec_id", (F.col("pos") + 1).alias("component"), F.lit(fitted.n).cast("bigint").alias("n"), "deviation",
+                    F.col("col").alias("whitened"), F.get(explained, F.col("pos")).alias("explained"),
+                    F.lit(fitted.identity_error).alias("identity_error")))
