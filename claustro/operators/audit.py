@@ -58,6 +58,11 @@ def _rules(table: str) -> list[tuple[str, str, Column]]:
     return rules
 
 
+def breaks_column_rule(table: str) -> Column:
+    """Whether a row fails any of its table's column rules."""
+    return F.greatest(*(F.coalesce(failing, F.lit(False)) for _, _, failing in _rules(table)))
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per stored row and failed column rule: (table_name, row_id, column_name, rule).
 

@@ -36,7 +36,7 @@ from pyspark.sql.types import (
 )
 
 from claustro import schemas
-from claustro.session import shared_dir
+from claustro.session import stored
 
 DEC = "decimal(38,9)"
 
@@ -224,9 +224,8 @@ def parse_submission_documents(raw: DataFrame, seq_col: str = "submission_seq",
 
     The parse is a very wide expression, and every later step refers to the
     document arrays several times. With materialize (the default) the
-    documents are checkpointed to the shared checkpoint folder, so later
-    steps read stored documents instead of re-planning the parse into each
-    reference.
+    documents are written to the shared folder, so later steps read the
+    columns they need instead of planning the parse into each reference.
     """
     src = raw.dropDuplicates([seq_col]).select(
         F.col(seq_col).alias("seq"),
@@ -280,10 +279,7 @@ def parse_submission_documents(raw: DataFrame, seq_col: str = "submission_seq",
         "universidad_siglas", "anio", "anio_overflow", "fecha_corte", "rei", "rei_overflow",
         "unidades", "externos", "internos",
     )
-    if materialize:
-        shared_dir(docs.sparkSession)
-        docs = docs.checkpoint()
-    return docs
+    return stored(docs, "documents") if materialize else docs
 
 
 def parse_submissions(raw: DataFrame) -> DataFrame:

@@ -25,9 +25,9 @@ def universities_by_acronym(universities: DataFrame) -> DataFrame:
     )
 
 
-def list_records(records: DataFrame, universities: DataFrame, siglas: str | None = None,
-                 anio: int | None = None) -> DataFrame:
-    """Records with their university, newest id first.
+def filtered_records(records: DataFrame, universities: DataFrame, siglas: str | None = None,
+                     anio: int | None = None) -> DataFrame:
+    """Records with their university, in no order.
 
     An empty or unset siglas means no acronym filter; anio filters whenever
     it is set, 0 included. Filters are applied before the join so they reach
@@ -39,14 +39,20 @@ def list_records(records: DataFrame, universities: DataFrame, siglas: str | None
     cat = universities.select("cat_id", "cat_siglas", "cat_nombre_oficial")
     if siglas:
         cat = cat.where(F.col("cat_siglas") == F.lit(siglas))
-    joined = recs.join(cat, F.col("rei_cat_id") == F.col("cat_id"), "inner").select(
+    return recs.join(cat, F.col("rei_cat_id") == F.col("cat_id"), "inner").select(
         "rei_id",
         F.col("cat_siglas").alias("universidad_siglas"),
         F.col("cat_nombre_oficial").alias("universidad_nombre"),
         F.col("rei_anio").alias("anio"),
         F.col("rei_fecha_corte").alias("fecha_corte"),
     )
-    return with_position(joined, [F.col("rei_id").desc()]).select(
+
+
+def list_records(records: DataFrame, universities: DataFrame, siglas: str | None = None,
+                 anio: int | None = None) -> DataFrame:
+    """Records with their university, newest id first, filtered as in filtered_records."""
+    found = filtered_records(records, universities, siglas, anio)
+    return with_position(found, [F.col("rei_id").desc()]).select(
         "position", "rei_id", "universidad_siglas", "universidad_nombre", "anio", "fecha_corte"
     )
 
@@ -69,8 +75,9 @@ def default_side_a(universities: DataFrame):
 def request_sides(requests: DataFrame, universities: DataFrame) -> DataFrame:
     """One row per distinct request and side it asks for: (request_id, side, siglas, anio).
 
-    Side A is siglas_a, or the default university when null; side B only
-    when siglas_b is set, not empty and differs from A. A null year means 2025.
+    Side A is siglas_a, or the default university when null. There is a side
+    B only when both A and siglas_b are set and not empty, and differ. A null
+    year means 2025.
     """
     reqs = requests.dropDuplicates(["request_id"]).select(
         "request_id",
@@ -78,7 +85,7 @@ def request_sides(requests: DataFrame, universities: DataFrame) -> DataFrame:
         F.col("siglas_b").alias("b"),
         F.coalesce(F.col("anio"), F.lit(DEFAULT_YEAR)).alias("anio"),
     )
-    has_b = F.col("b").isNotNull() & (F.col("b") != F.lit("")) & ~F.col("b").eqNullSafe(F.col("a"))
+    has_b = (F.col("a") != "") & (F.col("b") != "") & (F.col("b") != F.col("a"))
     sides = F.array(
         F.struct(F.lit("A").alias("side"), F.col("a").alias("siglas")),
         F.when(has_b, F.struct(F.lit("B").alias("side"), F.col("b").alias("siglas"))),

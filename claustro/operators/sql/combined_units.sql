@@ -8,7 +8,7 @@ WITH req AS (
     UNION ALL
     SELECT request_id, 'B', siglas_b, coalesce(anio, 2025) FROM req
     WHERE siglas_b IS NOT NULL AND siglas_b <> ''
-      AND siglas_b IS DISTINCT FROM coalesce(siglas_a, (SELECT cat_siglas FROM dflt))
+      AND coalesce(siglas_a, (SELECT cat_siglas FROM dflt)) NOT IN ('', siglas_b)
 ), latest AS (
     SELECT c.cat_siglas, r.rei_anio, max(r.rei_id) AS rei_id
     FROM annual_records r JOIN universities c ON r.rei_cat_id = c.cat_id

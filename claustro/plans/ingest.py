@@ -4,15 +4,18 @@ classification and the all-or-nothing ingest into the stored tables."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claustro import schemas
 from claustro.functions.expr import is_blank
-from claustro.operators import documents, ingest, summary, validate
-from claustro.session import new_output_dir
+from claustro.operators import documents, ingest, maintain, summary, validate
+from claustro.session import new_output_dir, stored
 from claustro.sources import sinks
+from claustro.sources.live import LiveTables
 from claustro.sources.tables import read_input, read_stored
 
 
@@ -82,19 +85,13 @@ def filing_status_job(spark, folder, year=2025):
     return ingest.filing_status(c, t["universities"], t["annual_records"], year)
 
 
-def _with_ids(spark, folder):
-    c, t = _classified(spark, folder)
-    rei_base, child_base = ingest.id_bases(t["annual_records"], t["research_units"], t["research_projects"])
-    return ingest.assign_ids(c, rei_base, child_base), t
-
-
 def assign_ids_job(spark, folder):
-    w, _ = _with_ids(spark, folder)
-    n = F.size("unidades") + F.size("externos") + F.size("internos")
-    return w.where(F.col("status") == "created").select(
+    c, t = _classified(spark, folder)
+    n = F.col("n_units") + F.col("n_projects")
+    return ingest.assign_ids(c, ingest.last_ids(t)).where("status = 'created'").select(
         F.col("seq").alias("submission_seq"),
         "rei_id",
-        n.cast("int").alias("n_children"),
+        n.alias("n_children"),
         F.when(n > 0, F.col("child_base") + 1).alias("min_child_id"),
         F.when(n > 0, F.col("child_base") + n).alias("max_child_id"),
     )
@@ -140,35 +137,25 @@ def submission_staff_warnings_job(spark, folder):
 
 def run_ingest(spark: SparkSession, docs: DataFrame, tables: dict[str, DataFrame], out_root: str,
                now: dt.datetime | None = None, form_blocked=None,
-               seq_name: str = "submission_seq", id_tables: dict[str, DataFrame] | None = None,
+               seq_name: str = "submission_seq", last_ids: DataFrame | None = None,
                mode: str = "errorifexists", path_of=None) -> DataFrame:
     """Classify documents against the stored tables, write the created rows
     under out_root/<table> and return the outcomes written to out_root/outcomes.
 
-    The classified batch is written once as a table (cutting its lineage, so
-    lost executors recompute nothing upstream) and the four outputs are read
-    from it. id_tables, when given, are the tables new ids are numbered
-    after (a stream numbers after the tables as they were at its start).
-    mode "overwrite" makes a retried batch replace its own output, and
-    path_of(name) places each output (default out_root/name).
+    docs are stored documents, of which each output reads the columns it
+    needs. last_ids, when given, is one row of ids that new ones begin after
+    (by default the largest of the tables). mode "overwrite" makes a retried
+    batch replace its own output, and path_of(name) places each output
+    (default out_root/name).
     """
     path_of = path_of or (lambda name: f"{out_root}/{name}")
     now_col = F.lit(now or dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
     classified = ingest.classify(docs, tables["universities"], tables["annual_records"], form_blocked)
-    ids_from = id_tables or tables
-    rei_base, child_base = ingest.id_bases(
-        ids_from["annual_records"], ids_from["research_units"], ids_from["research_projects"]
-    )
-    with_ids = ingest.assign_ids(classified, rei_base, child_base)
-    keep = ["seq", "status", "rei_id", "child_base", "cat_id", "anio", "fecha_corte", "rei",
-            "unidades", "externos", "internos"]
-    with_ids.select(*keep).write.mode(mode).parquet(path_of("_classified"))
-    batch = spark.read.parquet(path_of("_classified"))
-    records, units, projects = ingest.stored_rows(batch, now_col)
-    sinks.write_table("annual_records", records, path_of("annual_records"), mode=mode)
-    for name, df in (("research_units", units), ("research_projects", projects)):
+    with_ids = stored(ingest.assign_ids(classified, last_ids or ingest.last_ids(tables)), "documents-with-ids")
+    records, units, projects = ingest.stored_rows(docs, with_ids, now_col)
+    for name, df in (("annual_records", records), ("research_units", units), ("research_projects", projects)):
         sinks.write_table(name, df, path_of(name), mode=mode)
-    batch.select(F.col("seq").alias(seq_name), "status", "rei_id").write.mode(mode).parquet(path_of("outcomes"))
+    with_ids.select(F.col("seq").alias(seq_name), "status", "rei_id").write.mode(mode).parquet(path_of("outcomes"))
     return spark.read.parquet(path_of("outcomes"))
 
 
@@ -179,37 +166,106 @@ def appended_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
     }
 
 
-def ingest_submissions_job(spark, folder, out_root: str | None = None, now=None, profile: str = "api"):
-    """Ingest every submission against the stored tables of `folder`; created
-    rows are appended under a new output folder; returns one outcome each.
+def _ingest_step(live: LiveTables, run: str, name: str, docs: Callable[[], DataFrame], **options) -> DataFrame:
+    """Outcomes of one ingest into live tables, which append what it creates; a step that has finished is not repeated."""
+    def work(tables: dict[str, DataFrame], path: str) -> None:
+        run_ingest(live.spark, docs(), tables, path, path_of=lambda output: f"{path}/{output}" if output == "outcomes"
+                   else f"{path}/added/{output}", **options)
+
+    return live.spark.read.parquet(f"{live.step(run, name, work)}/outcomes")
+
+
+def ingest_submissions_job(spark, folder, out_root: str | None = None, now=None, profile: str = "api",
+                           run: str | None = None):
+    """Ingest every submission into live tables; returns one outcome each.
+
+    out_root holds the live tables. Where it has none yet they start as the
+    stored tables of `folder`; otherwise the ingest continues from them, so
+    running it again on the same submissions adds no rows. run names the run:
+    repeating one that finished returns its outcomes.
 
     profile "api" applies the request schema and the stored-table rules, as
     a direct request does; "form" also applies the web form's rules V01-V16
     first, rejecting a submission that breaks any of them as form_error.
     """
-    out_root = out_root or new_output_dir(spark, "ingest")
     if profile not in ("api", "form"):
         raise ValueError(f"unknown profile {profile!r}")
     # Form rules are checked on readable documents only; a payload that breaks
     # the schema stays a schema_error.
     blocked = (~F.col("schema_error") & (F.size(validate.document_errors()) > 0)) if profile == "form" else None
-    return run_ingest(spark, _docs(spark, folder), read_stored(spark, folder), out_root, now, form_blocked=blocked)
+    live = LiveTables(spark, out_root or new_output_dir(spark, "live"), folder)
+    return _ingest_step(live, run or uuid.uuid4().hex, "submissions", lambda: _docs(spark, folder), now=now, form_blocked=blocked)
 
 
 def refresh_summary_job(spark, folder, out_root: str | None = None, now=None):
-    """Ingest pending submissions, then recompute the summary over the updated tables."""
-    out_root = out_root or new_output_dir(spark, "refresh")
-    base = read_stored(spark, folder)
-    run_ingest(spark, _docs(spark, folder), base, out_root, now)
-    t = sinks.union_tables(base, appended_tables(spark, out_root))
-    summ = summary.university_summary(t["annual_records"], t["universities"], t["research_units"],
-                                      t["research_projects"])
-    summ.write.parquet(f"{out_root}/university_summary")
-    return spark.read.parquet(f"{out_root}/university_summary").drop(
+    """Ingest pending submissions into live tables, then write the summary over all four."""
+    out_root = out_root or new_output_dir(spark, "live")
+    ingest_submissions_job(spark, folder, out_root, now)
+    live = LiveTables(spark, out_root, folder)
+
+    def summarise(t: dict[str, DataFrame], path: str) -> None:
+        summary.university_summary(t["annual_records"], t["universities"], t["research_units"],
+                                   t["research_projects"]).write.parquet(f"{path}/university_summary")
+
+    return spark.read.parquet(f"{live.step(uuid.uuid4().hex, 'summary', summarise)}/university_summary").drop(
         "rei_id", "rei_total_personal_academico", "rei_total_personal_phd", "rei_pct_presupuesto_inv"
     )
 
 
+def update_database_job(spark, folder, out_root: str | None = None, now=None, run: str | None = None):
+    """Nightly run on live tables; returns one row per record that they hold afterwards.
+
+    Four steps, each on the tables as the one before left them: merge the
+    change feed, delete requested records, ingest submissions, ingest finished
+    form entries. origin says whether a record was there before or came from a
+    submission or a form entry, and source_id which one. Each step keeps its
+    reports in its folder: ignored changes with a reason, and one outcome per
+    submission and form entry.
+
+    out_root holds the live tables, as in ingest_submissions_job. run names
+    the run; repeating one that failed half-way goes on after its last
+    finished step.
+    """
+    live = LiveTables(spark, out_root or new_output_dir(spark, "live"), folder)
+    run = run or uuid.uuid4().hex
+    changes, requests = read_input(spark, folder, "record_changes"), read_input(spark, folder, "deletion_requests")
+
+    def change(t: dict[str, DataFrame], path: str) -> None:
+        updated, ignored = maintain.apply_record_changes(t["annual_records"], changes)
+        sinks.write_table("annual_records", updated, f"{path}/whole/annual_records")
+        ignored.write.parquet(f"{path}/ignored_changes")
+        # New ids must not be those of deleted records, nor ones that a change or request names already.
+        named = changes.select("rei_id").union(requests.select("rei_id")).select("rei_id", F.lit(None).cast("bigint"))
+        ingest.last_ids(t).union(named).agg(F.max("rei_id").alias("rei_id"), F.max("child_id").alias("child_id")).write.parquet(
+            f"{path}/last_ids")
+
+    def delete(t: dict[str, DataFrame], path: str) -> None:
+        kept = maintain.cascade_delete(t, requests)
+        for name in ("annual_records", "research_units", "research_projects"):
+            sinks.write_table(name, kept[name], f"{path}/whole/{name}", kept["annual_records"])
+
+    started = spark.read.parquet(f"{live.step(run, 'changes', change)}/last_ids")
+    live.step(run, "deletions", delete)
+
+    def last() -> DataFrame:
+        both = started.union(ingest.last_ids(live.tables()))
+        return both.agg(F.max("rei_id").alias("rei_id"), F.max("child_id").alias("child_id"))
+
+    submitted = _ingest_step(live, run, "submissions", lambda: _docs(spark, folder), now=now, last_ids=last())
+    entered = _ingest_step(live, run, "forms", lambda: _submitted_forms(spark, folder), now=now, last_ids=last(),
+                           form_blocked=F.size("form_errors") > 0, seq_name="entry_seq")
+    created = submitted.select(F.lit("submission").alias("origin"), F.col("submission_seq").alias("source_id"), "rei_id").union(
+        entered.select(F.lit("form"), "entry_seq", "rei_id")).where("rei_id IS NOT NULL")
+    t = live.tables()
+    children = [t[name].groupBy(F.col(parent).alias("rei_id")).agg(F.count("*").alias(n)) for name, parent, n in
+                (("research_units", "uni_rei_id", "n_unidades"), ("research_projects", "pry_rei_id", "n_proyectos"))]
+    return (t["annual_records"].join(created, "rei_id", "left").join(children[0], "rei_id", "left").join(children[1], "rei_id", "left")
+            .select(F.coalesce("origin", F.lit("stored")).alias("origin"), F.coalesce("source_id", "rei_id").alias("source_id"),
+                    "rei_cat_id", "rei_anio", "rei_total_estudiantes",
+                    F.coalesce("n_unidades", F.lit(0)).cast("bigint").alias("n_unidades"),
+                    F.coalesce("n_proyectos", F.lit(0)).cast("bigint").alias("n_proyectos")))
+
+
 # --------------------------------------------------------------- web forms
 
 def _forms(spark, folder):
@@ -321,10 +377,13 @@ def form_submission_documents(form_docs: DataFrame, keep_unit_type: bool = True)
     return converted.withColumn("schema_error", schema_error).drop("_header_bad")
 
 
-def ingest_form_entries_job(spark, folder, out_root: str | None = None, now=None, keep_unit_type: bool = True):
-    """Submit finished form entries: form rules, then the ingest; one outcome per final entry."""
-    out_root = out_root or new_output_dir(spark, "forms")
-    # new_output_dir has made sure a checkpoint folder is set.
-    docs = form_submission_documents(_forms(spark, folder), keep_unit_type).checkpoint()
-    return run_ingest(spark, docs, read_stored(spark, folder), out_root, now,
-                      form_blocked=F.size("form_errors") > 0, seq_name="entry_seq")
+def _submitted_forms(spark, folder, keep_unit_type: bool = True) -> DataFrame:
+    return stored(form_submission_documents(_forms(spark, folder), keep_unit_type), "form-documents")
+
+
+def ingest_form_entries_job(spark, folder, out_root: str | None = None, now=None, keep_unit_type: bool = True,
+                            run: str | None = None):
+    """Submit finished form entries: form rules, then the ingest into live tables (see ingest_submissions_job)."""
+    live = LiveTables(spark, out_root or new_output_dir(spark, "live"), folder)
+    return _ingest_step(live, run or uuid.uuid4().hex, "forms", lambda: _submitted_forms(spark, folder, keep_unit_type), now=now,
+                        form_blocked=F.size("form_errors") > 0, seq_name="entry_seq")

@@ -8,11 +8,13 @@ what it reads back from there.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claustro import schemas
-from claustro.operators import audit, export, maintain, reports, retrieve
+from claustro.operators import audit, export, maintain, reports, restore, retrieve
 from claustro.session import new_output_dir, shared_dir
 from claustro.sources import sinks
 from claustro.sources.tables import read_input, read_stored, read_table, table_counts
@@ -69,6 +71,22 @@ def load_catalog_job(spark, folder, out_root: str | None = None):
     return spark.read.schema(schemas.UNIVERSITIES).parquet(f"{out_root}/universities")
 
 
+def restore_tables_job(spark, folder, out_root: str | None = None):
+    """Load the unaudited tables under their declared constraints; return the rows that were not loaded.
+
+    Writes the loaded rows of the four tables to out_root/tables and the
+    rejected ones, whole and with their reason, to out_root/rejected.
+    """
+    out_root = out_root or new_output_dir(spark, "restored")
+    loaded, rejected = restore.restore_tables(read_stored(spark, folder))
+    sinks.write_tables(loaded, f"{out_root}/tables")
+    found = []
+    for name, rows in rejected.items():
+        rows.write.parquet(f"{out_root}/rejected/{name}")
+        found.append(rows.select(F.lit(name).alias("table_name"), F.col(audit.ID_COLUMN[name]).alias("row_id"), "reason"))
+    return reduce(DataFrame.union, found)
+
+
 def audit_tables_job(spark, folder, out_root: str | None = None):
     """Run the three audits, write their detailed rows, return counts per table and rule."""
     out_root = out_root or new_output_dir(spark, "audit")

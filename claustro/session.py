@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins from the
 # measured size of each shuffle: a side is broadcast only when it is proven
@@ -59,3 +59,15 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder under the shared folder for one job's output."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/claustro-{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result to the shared folder and read it back.
+
+    Later steps then read it instead of planning it again, survive lost
+    executors without repeating it, and know its size when they join it.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -5,8 +5,8 @@ table: against the stored tables as they were at the start plus the records
 created by earlier batches, so a university-year created in batch 3 makes a
 later submission for it a duplicate. A submission whose sequence number
 already has an outcome in an earlier batch is skipped, so a row delivered
-twice yields one outcome. New ids are numbered after the stored tables as
-they were at the start, which makes them equal to the batch ingest's ids.
+twice yields one outcome. New ids go on after those of earlier batches, so
+they equal the batch ingest's where submissions arrive in order.
 
 Uniqueness of a university-year never expires, so no watermark state is
 used; the stored keys are checked in foreachBatch instead.
@@ -33,8 +33,6 @@ OUTCOMES = StructType([
     StructField("rei_id", LongType()),
 ])
 
-RECORDS_WITH_YEAR = schemas.ANNUAL_RECORDS
-
 
 def start_ingest_stream(spark: SparkSession, source: str, tables: dict[str, DataFrame], out_root: str,
                         checkpoint: str, max_files_per_trigger: int = 1,
@@ -54,14 +52,10 @@ def start_ingest_stream(spark: SparkSession, source: str, tables: dict[str, Data
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         done = read_batches(session, out_root, "outcomes", OUTCOMES, before=batch_id)
-        earlier = read_batches(session, out_root, "annual_records", RECORDS_WITH_YEAR, before=batch_id)
         docs = documents.parse_submission_documents(batch)
         docs = docs.join(done.select(F.col("submission_seq").alias("seq")), "seq", "left_anti")
-        current = dict(tables)
-        current["annual_records"] = tables["annual_records"].unionByName(
-            earlier.select(*schemas.ANNUAL_RECORDS.fieldNames())
-        )
-        run_ingest(session, docs, current, out_root, now, id_tables=tables, mode="overwrite",
+        current = sinks.union_tables(tables, stream_tables(session, out_root, before=batch_id))
+        run_ingest(session, docs, current, out_root, now, mode="overwrite",
                    path_of=lambda name: batch_path(out_root, name, batch_id))
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -74,13 +68,13 @@ def stream_outcomes(spark: SparkSession, out_root: str) -> DataFrame:
     return read_batches(spark, out_root, "outcomes", OUTCOMES).drop(BATCH)
 
 
-def stream_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
-    """The rows the stream has appended to each record table so far."""
+def stream_tables(spark: SparkSession, out_root: str, before: int | None = None) -> dict[str, DataFrame]:
+    """The rows the stream has appended to each record table so far, or before a batch."""
     out = {}
     for name in ("annual_records", "research_units", "research_projects"):
         declared = schemas.STORED_TABLES[name]
         with_year = declared if name == "annual_records" else StructType(
             declared.fields + [StructField(sinks.YEAR, IntegerType())]
         )
-        out[name] = read_batches(spark, out_root, name, with_year).select(*declared.fieldNames())
+        out[name] = read_batches(spark, out_root, name, with_year, before).select(*declared.fieldNames())
     return out

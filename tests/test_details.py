@@ -13,6 +13,7 @@ from claustro.operators import documents, retrieve
 from claustro.plans import ingest as ingest_jobs
 from claustro.plans import maintenance
 from claustro.sources import sinks
+from claustro.sources.live import LiveTables
 from claustro.sources.tables import read_input, read_stored
 from tests.conftest import data_root
 
@@ -124,7 +125,9 @@ def test_refresh_summary_rows(spark):
     rows = ingest_jobs.refresh_summary_job(spark, folder, out_root=os.path.join(out, "r")).collect()
     cats = {c["cat_id"] for c in _rows(folder, "universities")}
     stored = sum(1 for r in _rows(folder, "annual_records") if r["rei_cat_id"] in cats)
-    created = spark.read.parquet(os.path.join(out, "r", "outcomes")).where("status = 'created'").count()
+    live = LiveTables(spark, os.path.join(out, "r"), folder)
+    created = live.tables()["annual_records"].count() - len(_rows(folder, "annual_records"))
+    assert created > 0
     assert len(rows) == stored + created
 
 

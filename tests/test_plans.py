@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from claustro.operators import retrieve
 from claustro.plans import reporting
+from claustro.sources.tables import read_stored
 from tests.conftest import data_root
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -48,7 +50,8 @@ def test_positions_do_not_depend_on_partitioning(spark):
 
 def test_list_records_filters_reach_the_scan(spark):
     folder = os.path.join(data_root(), "sf0.01")
-    df = reporting.list_records_job(spark, folder, siglas="UABC", anio=2025)
+    tables = read_stored(spark, folder)
+    df = retrieve.filtered_records(tables["annual_records"], tables["universities"], siglas="UABC", anio=2025)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(rei_anio,2025)" in plan
     assert "EqualTo(cat_siglas,UABC)" in plan
