@@ -3,8 +3,10 @@
 The first level of the trie holds every word of the training texts with its
 count; the second holds the words that follow it. Monotone pointers in
 Elias-Fano form lead from a word to its successors, which are searched within
-that range only. Spark counts, sorts and cuts the trie into files; every
-executor fetches them and all its workers map the same copy.
+that range only. Tasks count pairs in blocks and send them, packed, to the file
+that holds their first word's range of hashes; each file is built by one task.
+Where the shared folder can be opened as a folder, workers map the files there
+and read only the pages they search; elsewhere every executor fetches them.
 
 A pair's probability is its discounted share of the first word's count, plus
 what the discount leaves times the second word's own probability.
@@ -15,15 +17,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claustro.llm.common import stored, utf8
+from claustro.llm.common import utf8
 from claustro.session import new_output_dir
 
 # The token that ends every text; also the context of its first word.
@@ -33,8 +36,11 @@ ADDED = 0.1
 STEP = 1 / 4096
 TOKENS_AT_ONCE = 1 << 20
 BYTES_AT_ONCE = 1 << 20
-# Entries per trie file, at most about; and the fewest files, so that building them is shared out.
-FILE_ENTRIES, FEWEST_FILES = 20_000_000, 48
+# Bytes of training text for each trie file, about; and the fewest files, so that building them is shared out.
+FILE_TEXT, FEWEST_FILES = 32_000_000, 48
+
+# Twelve numbers before the arrays of a file.
+HEADER_BYTES = 96
 
 _hash = partial(xxhash.xxh64_intdigest, seed=7)
 
@@ -121,24 +127,28 @@ class Trie:
     """One file of the trie: a range of words with their successors."""
 
     words: np.ndarray       # in ascending order
-    counts: np.ndarray      # 0 where the word's own entry is in an earlier file
-    followed: np.ndarray    # sum of the successors' counts in this file
+    counts: np.ndarray      # how often each occurs
+    followed: np.ndarray    # sum of the counts of its successors
     pointers: Monotone      # first successor of each word, and the end
     successors: np.ndarray  # ascending within each word
     times: np.ndarray       # log10 of each successor's count, in steps
 
     def to_bytes(self) -> bytes:
-        """All arrays one after another, each from a multiple of 8 bytes, after their lengths."""
+        """All arrays one after another, each from a multiple of 8 bytes, after their lengths and the file's totals.
+
+        The totals are tokens, words and the successors seen once and twice.
+        """
         arrays = (self.words, self.counts, self.followed, self.pointers.low, self.pointers.bits, self.pointers.ones,
                   self.successors, self.times)
-        return b"".join([np.array([len(a) for a in arrays], dtype=np.int64).tobytes(),
+        seen = [np.count_nonzero(self.times == np.round(np.log10(n) / STEP)) for n in (1, 2)]
+        return b"".join([np.array([*map(len, arrays), self.counts.sum(), len(self.words), *seen], dtype=np.int64).tobytes(),
                          *(a.tobytes() + b"\0" * (-a.nbytes % 8) for a in arrays)])
 
     @classmethod
     def mapped(cls, path: str) -> Trie:
         """The trie of a file, read only where it is searched."""
         data, arrays = np.memmap(path, dtype=np.uint8, mode="r"), []
-        at = 64
+        at = HEADER_BYTES
         for size, kind in zip(data[:at].view(np.int64), ("i8", "i8", "i8", "u1", "u8", "i8", "u4", "u2")):
             end = at + int(size) * np.dtype(kind).itemsize
             arrays.append(data[at:end].view(kind))
@@ -165,21 +175,50 @@ class Trie:
         return np.where(listed, 10.0 ** (STEP * self.times[place]), 0.0)
 
 
-def build_trie(rows: pd.DataFrame) -> Trie:
-    """A trie file from rows word, successor (-1: the word itself) and count, sorted by the first two."""
-    every, count, own = rows["word"].to_numpy(), rows["count"].to_numpy(), rows["successor"].to_numpy() < 0
-    words = np.unique(every)
-    counts = np.zeros(len(words), np.int64)
-    counts[np.searchsorted(words, every[own])] = count[own]
-    pointers = np.append(np.searchsorted(every[~own], words), (~own).sum())
-    followed = np.diff(np.append(0, np.cumsum(count[~own]))[pointers])
-    times = np.round(np.log10(count[~own]) / STEP).astype(np.uint16)
-    return Trie(words, counts, followed, Monotone.of(pointers), rows["successor"].to_numpy()[~own].astype(np.uint32), times)
+PACKED = "part int, words binary, successors binary, counts binary, pairs binary"
+
+
+def pack_pairs(before: np.ndarray, tokens: np.ndarray, parts: int) -> pd.DataFrame:
+    """The distinct pairs of a block of tokens with their counts, a row of packed arrays for each part.
+
+    pairs holds the number of successors of each word. A part is a range of
+    words in ascending order.
+    """
+    words, at = np.unique(before, return_inverse=True)
+    keys, counts = np.unique(at.astype(np.uint64) << np.uint64(32) | successor_key(tokens).astype(np.uint64), return_counts=True)
+    starts = np.searchsorted(keys, np.arange(len(words) + 1, dtype=np.uint64) << np.uint64(32))
+    part = ((words.view(np.uint64) ^ np.uint64(1 << 63)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    held, first = np.unique(part, return_index=True)
+    rows = []
+    for number, low, high in zip(held, first, [*first[1:], len(words)]):
+        pairs = slice(starts[low], starts[high])
+        rows.append((int(number), words[low:high].tobytes(), keys[pairs].astype(np.uint32).tobytes(),
+                     counts[pairs].astype(np.uint32).tobytes(), np.diff(starts[low:high + 1]).astype(np.uint32).tobytes()))
+    return pd.DataFrame(rows, columns=["part", "words", "successors", "counts", "pairs"])
+
+
+def build_trie(rows: pd.DataFrame, least_count: int = 1) -> Trie:
+    """One trie file from the packed pairs of its words; pairs seen less than least_count times are left out."""
+    every, successors, counts, pairs = (np.frombuffer(b"".join(rows[name]), dtype=kind) for name, kind in
+                                        (("words", np.int64), ("successors", np.uint32), ("counts", np.uint32), ("pairs", np.uint32)))
+    words, at = np.unique(every, return_inverse=True)
+    keys = np.repeat(at.astype(np.uint64) << np.uint64(32), pairs) | successors
+    order = np.argsort(keys, kind="stable")
+    keys, first = np.unique(keys[order], return_index=True)
+    count = np.add.reduceat(counts[order].astype(np.int64), first)
+    starts = np.arange(len(words) + 1, dtype=np.uint64) << np.uint64(32)
+    total = np.diff(np.append(0, np.cumsum(count))[np.searchsorted(keys, starts)])
+    keys, count = keys[count >= least_count], count[count >= least_count]
+    pointers = np.searchsorted(keys, starts)
+    followed = np.diff(np.append(0, np.cumsum(count))[pointers])
+    times = np.round(np.log10(count) / STEP).astype(np.uint16)
+    return Trie(words, total, followed, Monotone.of(pointers), keys.astype(np.uint32), times)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Names of the trie's files, totals over the training tokens and what is taken off the count of each pair."""
+    """The trie's files (paths, or names of files that executors fetched), totals over the training tokens and what
+    is taken off the count of each pair."""
 
     files: list[str]
     tokens: int
@@ -196,48 +235,40 @@ def fit_language_model(docs: DataFrame, text: str = "text", least_count: int = 1
     once and twice, as n1 / (n1 + 2 n2): the more pairs are seen only once, the
     less a single sighting says. One pair added to each keeps it between 0 and 1.
     """
-    bodies = docs.select(utf8(text).alias("body"))
+    spark, bodies = docs.sparkSession, docs.select(utf8(text).alias("body"))
+    parts = max(FEWEST_FILES, (bodies.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // FILE_TEXT)
 
-    def count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Pairs with their second word's key, and single words with none."""
+    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A text's words follow one another up to its end and from there to the start, so each
+        # word comes first in as many pairs as it occurs, and pairs alone give its count.
         for batch in batches:
             for _, tokens, before in token_blocks(batch["body"]):
-                after = successor_key(tokens).astype(np.int64)
-                _, first, count = np.unique(before * 31 + after * 0x9E3779B97F4A7C1, return_index=True, return_counts=True)
-                yield pd.DataFrame({"word": before[first], "successor": after[first], "count": count})
-                word, count = np.unique(tokens, return_counts=True)
-                yield pd.DataFrame({"word": word, "successor": -1, "count": count})
-
-    grams = stored(bodies.mapInPandas(count_grams, "word bigint, successor bigint, count int")
-                   .groupBy("word", "successor").agg(F.sum("count").alias("count"))
-                   .where((F.col("successor") < 0) | (F.col("count") >= least_count)), "gram-counts")
-    single, pair = F.col("successor") < 0, F.col("successor") >= 0
-    tokens, distinct, once, twice = grams.agg(
-        F.coalesce(F.sum(F.when(single, F.col("count"))), F.lit(0)), F.count_if(single),
-        F.count_if(pair & (F.col("count") == 1)), F.count_if(pair & (F.col("count") == 2))).first()
-    if discount is None:
-        discount = (once + 1) / (once + 1 + 2 * (twice + 1))
-    return LanguageModel(_write_files(grams), tokens, distinct, discount)
-
-
-def _write_files(entries: DataFrame) -> list[str]:
-    """Sort the entries into files of raw bytes in the shared folder and offer them to the executors."""
-    spark = entries.sparkSession
+                yield pack_pairs(before, tokens, parts)
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = list(batches)
-        if sum(map(len, rows)):
-            yield pd.DataFrame({"body": [build_trie(pd.concat(rows)).to_bytes()]})
+        rows = [batch for batch in batches if len(batch)]
+        if rows:
+            yield pd.DataFrame({"body": [build_trie(pd.concat(rows), least_count).to_bytes()]})
 
     # A text file takes the bytes as they are, on any file system that Spark writes to; each task writes one.
     folder = new_output_dir(spark, "trie")
-    (entries.repartitionByRange(max(FEWEST_FILES, entries.count() // FILE_ENTRIES), "word", "successor")
-     .sortWithinPartitions("word", "successor")
+    (bodies.mapInPandas(count_pairs, PACKED).repartitionById(parts, "part")
      .mapInPandas(build, "body binary").select(F.col("body").cast("string")).write.text(folder))
-    paths = [r["path"] for r in spark.read.format("binaryFile").load(folder).where("length > 0").select("path").collect()]
-    for path in paths:
-        spark.sparkContext.addFile(path)
-    return [path.rsplit("/", 1)[1] for path in paths]
+    found = (spark.read.format("binaryFile").load(folder).where("length > 0")
+             .select("path", F.substring("content", 1, HEADER_BYTES).alias("header")).collect())
+    tokens, distinct, once, twice = (int(n) for n in sum(
+        (np.frombuffer(r["header"], dtype=np.int64)[8:] for r in found), np.zeros(4, dtype=np.int64)))
+    if discount is None:
+        discount = (once + 1) / (once + 1 + 2 * (twice + 1))
+    return LanguageModel([_offered(spark, r["path"]) for r in found], tokens, distinct, discount)
+
+
+def _offered(spark: SparkSession, path: str) -> str:
+    """The path of a file in the shared folder where workers can open it, else the name under which executors fetch it."""
+    if path.startswith("file:"):
+        return unquote(urlsplit(path).path)
+    spark.sparkContext.addFile(path)
+    return path.rsplit("/", 1)[1]
 
 
 def token_probabilities(tokens: np.ndarray, before: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -248,18 +279,17 @@ def token_probabilities(tokens: np.ndarray, before: np.ndarray, model: LanguageM
     order = np.argsort(context, kind="stable")
     contexts, keys, times = context[order], successor_key(tokens[order]), np.zeros(len(tokens))
     for name in model.files:
-        trie = Trie.mapped(SparkFiles.get(name))
+        trie = Trie.mapped(name if name.startswith("/") else SparkFiles.get(name))
         low, high = np.searchsorted(words, trie.words[0]), np.searchsorted(words, trie.words[-1], side="right")
         if low == high:
             continue
         place, there = trie.find(words[low:high])
-        # A word's successors may go on in the next file, so all figures are added.
         known = place[there]
-        counts[low:high][there] += trie.counts[known]
-        kept[low:high][there] += trie.followed[known] - model.discount * (trie.pointers[known + 1] - trie.pointers[known])
+        counts[low:high][there] = trie.counts[known]
+        kept[low:high][there] = trie.followed[known] - model.discount * (trie.pointers[known + 1] - trie.pointers[known])
         start, end = np.searchsorted(contexts, (low, high))
         found = np.flatnonzero(there[contexts[start:end] - low]) + start
-        times[order[found]] += trie.times_after(place[contexts[found] - low], keys[found])
+        times[order[found]] = trie.times_after(place[contexts[found] - low], keys[found])
     alone = (counts[token] + ADDED) / (model.tokens + ADDED * (model.distinct + 1))
     seen = np.maximum(counts, 1)
     shares = np.where(times > 0, times - model.discount, 0.0) / seen[context]
