@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from claustro.llm import html, nearest, urls
@@ -48,6 +53,45 @@ def test_all_parts_of_an_article_are_kept(spark, page):
     assert {r["page_id"]: r["text"] for r in found} == {i: "\n\n".join(both) for i, both in enumerate(parts)}
 
 
+ARTICLE = "<h1>Title</h1><p>The story itself, told in a few words.</p><p>And its end.</p>"
+TEXT = "Title\n\nThe story itself, told in a few words.\n\nAnd its end."
+
+
+@pytest.mark.parametrize("page", [
+    f'<article class="post hentry category-social tag-share">{ARTICLE}</article>',
+    f'<div class="left-sidebar"><article>{ARTICLE}</article></div>',
+    f'<div class="post comments-open">{ARTICLE}</div>',
+    f'<a name="top"><article>{ARTICLE}</article>',
+    f"<article><header>{ARTICLE.split('<p>')[0]}</header><p>{ARTICLE.split('<p>', 1)[1]}</article>",
+    f'<article>{ARTICLE}</article><div class="left-sidebar"><article class="card">Read this as well</article></div>',
+    f'<article>{ARTICLE}</article><ol class="comment-list"><li class="comment"><article class="comment-body">{"I disagree. " * 50}</article></ol>',
+])
+def test_class_words_do_not_cut_an_article(page):
+    read = html.Page(f'<body><nav><a href="/">Home</a></nav>{page}<div class="widget">Site</div></body>')
+    assert read.text(read.best()) == TEXT
+
+
+def test_articles_of_links_and_formulas():
+    links = "".join(f'<p><a href="/{i}">Entry {i}</a></p>' for i in range(3))
+    read = html.Page(f"<body><nav>Menu</nav><article>{links}</article></body>")
+    assert read.text(read.best()) == "Entry 0\n\nEntry 1\n\nEntry 2"
+    read = html.Page("<article><p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> then stop.</p></article>")
+    assert read.text(read.best()) == "If x=2 then stop."
+
+
+def test_deep_pages_take_little_memory():
+    read = html.Page("<font class=a>word " * 8000)
+    assert len(read.text(read.best()).split()) == 8000
+    assert sum(map(len, read.paths)) < 1 << 20
+
+
+def test_pages_are_read_where_the_library_is_not_installed(tmp_path):
+    read = "import pickle, sys; page = pickle.load(sys.stdin.buffer)('<p>text</p>'); print(page.text(page.best()))"
+    paths = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", read], input=cloudpickle.dumps(html.Page), capture_output=True, cwd=tmp_path, env=paths)
+    assert done.stdout.strip() == b"text", done.stderr.decode()
+
+
 def test_pages_with_more_parts_than_their_host_usually_has_keep_them(spark):
     part = "<div class=part><p>{}</p></div>"
     rows = [(i, "http://h.example/", "<body>" + part.format("a" * 90) + (part.format("b" * 30) if i == 4 else "")) for i in range(5)]
