@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,23 @@ def sized(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row as one struct `document`, so that its columns clash with no others, and `row`, which names it.
+
+    Ids can be null or repeat; a row's place in its file can't, and is the same
+    whenever it is read. Rows that do not come straight from files are stored first.
+    """
+    def placed(rows: DataFrame) -> DataFrame:
+        place = rows.metadataColumn("_metadata")
+        return rows.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"),
+                           F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("place")).alias("row"))
+
+    try:
+        return placed(docs)
+    except AnalysisException:
+        return placed(stored(docs, "documents"))
+
+
 def without(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Rows whose key is not among the ids of a stored table; null keys stay."""
     return rows.join(sized(ids.select(key)), key, "left_anti").select(*rows.columns)

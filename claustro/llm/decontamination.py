@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claustro.llm.common import stored, utf8, without
+from claustro.llm.common import numbered, stored, utf8, without
 
 GRAM = 8
 _FILTER_BITS = 22
@@ -196,12 +196,14 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", t
     is found wherever it starts in the item, with up to `edit_share` of
     `segment_bytes` edits. Items below `segment_bytes` are found as a whole.
     """
-    schema = T.StructType([docs.schema[key], T.StructField(item, benchmark.schema[item].dataType),
-                           *(T.StructField(n, T.IntegerType()) for n in ("segments_found", "segments", "edits"))])
-    found = docs.sparkSession.createDataFrame([], schema)
+    figures = T.StructType([T.StructField(item, benchmark.schema[item].dataType),
+                            *(T.StructField(n, T.IntegerType()) for n in ("segments_found", "segments", "edits"))])
+    found = docs.sparkSession.createDataFrame([], T.StructType([docs.schema[key], *figures]))
     for ids, items in _blocks(benchmark.select(item, utf8(text).alias("body")), block_bytes):
         shared = docs.sparkSession.sparkContext.broadcast((ids, vars(index_segments(items, segment_bytes, edit_share))))
-        found = found.union(docs.select(key, utf8(text).alias("body")).mapInPandas(_finder(shared, schema), schema))
+        # Keys stay outside Python, whatever their type.
+        pairs = F.explode(_finder(shared, figures)(utf8(text)))
+        found = found.union(docs.select(key, pairs.alias("pair")).select(key, "pair.*"))
     return found
 
 
@@ -218,26 +220,28 @@ def _blocks(items: DataFrame, most_bytes: int) -> Iterator[tuple[list, list[byte
         yield ids, texts
 
 
-def _finder(shared, schema: T.StructType):
-    names = schema.names
+def _finder(shared, figures: T.StructType):
+    names = figures.names
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(T.ArrayType(figures))
+    def find(bodies: pd.Series) -> pd.Series:
         ids, arrays = shared.value
         index = Segments(**arrays)
         totals = np.bincount(index.item, minlength=len(ids))
-        for batch in batches:
-            best: dict[tuple[int, int], dict[int, int]] = {}
-            for row, item, segment, edits in passages([normalised(x) for x in batch["body"]], index):
-                seen = best.setdefault((row, item), {})
-                seen[segment] = min(edits, seen.get(segment, edits))
-            keys = batch[names[0]].to_numpy()
-            yield pd.DataFrame([(keys[row], ids[item], len(seen), int(totals[item]), min(seen.values()))
-                                for (row, item), seen in best.items()], columns=names)
+        best: dict[tuple[int, int], dict[int, int]] = {}
+        for row, item, segment, edits in passages([normalised(x) for x in bodies], index):
+            seen = best.setdefault((row, item), {})
+            seen[segment] = min(edits, seen.get(segment, edits))
+        found: list[list[dict]] = [[] for _ in bodies]
+        for (row, item), seen in best.items():
+            found[row].append(dict(zip(names, (ids[item], len(seen), int(totals[item]), min(seen.values())))))
+        return pd.Series(found, dtype="object")
 
     return find
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """Documents that share no passage with the benchmark; all columns stay as they are."""
-    found = stored(find_benchmark(docs, benchmark, key).select(key).distinct(), "contaminated")
-    return without(docs, found, key)
+    rows = numbered(docs)
+    found = find_benchmark(rows.select("row", F.col(f"document.{text}").alias("text")), benchmark, "row")
+    return without(rows, stored(found.select("row").distinct(), "contaminated"), "row").select("document.*")

@@ -10,6 +10,8 @@ seeded order. Only counts by length are planned with, never documents.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate, pairwise
+from random import Random
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -22,6 +24,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Parts of the seeded order in which documents of one length are ranked, so
 # that a length shared by very many documents is split over tasks.
 DRAW_PARTS = 4096
+# Documents of mean length whose words are left to the knapsack.
+PUT_BACK = 8
 
 
 def word_targets(sources: DataFrame, weights: Sequence[float], most_repeats: float) -> DataFrame:
@@ -51,25 +55,34 @@ def word_targets(sources: DataFrame, weights: Sequence[float], most_repeats: flo
 def fit_budget(lengths: list[int], counts: list[int], budget: int, exact_below: int = 1 << 16) -> list[int]:
     """How many documents of each length to take so that their words come nearest to the budget.
 
-    First every length gives the same share of its documents, and the longest
-    that still fit fill up until less than `exact_below` words are open. A
-    bounded knapsack over the documents left closes that gap: a bit set holds
-    the sums that can be reached with the first lengths, each in chunks of
-    1, 2, 4, ... documents.
+    First every run of lengths gives the same share of its documents, also where
+    each length has only one, so that length does not decide what enters. A few
+    documents of drawn lengths are then put back, and a bounded knapsack over
+    all that are left closes the gap: a bit set holds the sums that can be
+    reached with the first lengths, each in chunks of 1, 2, 4, ... documents.
     """
-    total = sum(n * c for n, c in zip(lengths, counts))
-    taken = [c * budget // total if total else 0 for c in counts]
+    counts = [c if n else 0 for n, c in zip(lengths, counts)]
+    total, documents = sum(n * c for n, c in zip(lengths, counts)), sum(counts)
+    if not total:
+        return counts
+    upto = [(2 * c * budget + total) // (2 * total) for c in accumulate(counts, initial=0)]
+    taken = [high - low for low, high in pairwise(upto)]
     gap = budget - sum(n * t for n, t in zip(lengths, taken))
-    for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
-        if gap < exact_below:
-            break
-        if lengths[i]:
+    drawn = Random(7).sample(range(len(lengths)), len(lengths))
+    slack = min(budget, PUT_BACK * total // documents, exact_below)
+    for i in drawn:
+        if gap < slack and taken[i]:
+            back = min(taken[i], -(-(slack - gap) // lengths[i]))
+            taken[i], gap = taken[i] - back, gap + back * lengths[i]
+    for i in drawn:
+        if gap >= exact_below and lengths[i]:
             more = min(counts[i] - taken[i], gap // lengths[i])
             taken[i], gap = taken[i] + more, gap - more * lengths[i]
     # Sums a little above the gap may come nearer to it than any below.
     most = 2 * gap
     sums, steps = [1], []
-    for i, length in enumerate(lengths):
+    for i in drawn:
+        length = lengths[i]
         left, chunk = min(counts[i] - taken[i], most // length if length else 0), 1
         while left > 0 and not sums[-1] >> gap & 1:
             chunk_now = min(chunk, left)
@@ -114,7 +127,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
     """
     ident = row or key
     body = F.coalesce(F.col(text), F.lit(""))
-    order = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(DRAW_PARTS)).cast("int")
+    # Rows without a key are spread by their number.
+    drawn_by = F.when(F.col(key).isNull(), F.xxhash64(F.lit(seed), ident)).otherwise(F.xxhash64(F.lit(seed), key))
+    order = F.pmod(drawn_by, F.lit(DRAW_PARTS)).cast("int")
     sizes = stored(docs.select(*dict.fromkeys([key, ident]), F.col(source).alias("source"), F.regexp_count(body, F.lit(WORD)).cast("bigint").alias("size"),
                                order.alias("part")), "mix-sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))

@@ -177,5 +177,6 @@ def with_features(docs: DataFrame, lexicon: frozenset[str], key: str = "doc_id",
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
     """Documents the model scores below the threshold, in one pass over their texts; all columns stay as they are."""
-    scored = model.with_score(docs, features_of(text, model.lexicon), "toxicity_score")
-    return scored.where(F.col("toxicity_score") < threshold).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("document"))
+    scored = model.with_score(rows, features_of(f"document.{text}", model.lexicon), "toxicity_score")
+    return scored.where(F.col("toxicity_score") < threshold).select("document.*")

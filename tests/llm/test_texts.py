@@ -196,6 +196,43 @@ def test_classifiers_without_labels_score_every_text_alike(odd_docs):
     assert kept.columns == plain.columns and kept.count() == len(TEXTS)
 
 
+def test_stages_keep_rows_with_any_id_and_every_column(spark, tmp_path):
+    passage = "What is the name of the river that flows past the old mill, and how long is it from source to sea in summer?"
+    plain = [" ".join(f"word{(i * 7 + k * k) % 97}" for k in range(60)) for i in range(6)]
+    big = (1 << 60) + 1
+    # Ids that are null, repeat or exceed what a double holds; one text twice; one text with a benchmark item.
+    texts = [(5, plain[0]), (5, plain[1]), (7, plain[1]), (None, plain[2]), (None, plain[2]), (None, f"{plain[3]} {passage}"),
+             (None, plain[4]), (big, f"{plain[5]} {passage}"), (big - 1, plain[5])]
+    clashes = [*CLASHES, "row", "document", "toxicity_raw", "toxicity_features", "taken", "target", "source_size", "mix_size", "file"]
+    rows = [(i, text, "en", "web", *(f"{name}{k}" for name in clashes)) for k, (i, text) in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string" + "".join(f", {c} string" for c in clashes))
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def numbers(kept):
+        kept = [tuple(r)[:len(rows[0])] for r in kept.collect()]
+        assert set(kept) <= set(rows)
+        return sorted(rows.index(r) for r in kept)
+
+    once = numbers(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, ""))
+    assert len(once) == 7 and len({1, 2} & set(once)) == len({3, 4} & set(once)) == 1
+    assert numbers(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))) == [0, 1, 2, 3, 4, 6, 8]
+    assert numbers(toxicity.drop_toxic(docs, toxicity.ToxicityModel(frozenset(), None, None, 0.0))) == list(range(len(rows)))
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert numbers(mixed) == list(range(len(rows)))
+    assert all(r["mix_mix_size"] == len(r["text"].split()) and r["mix_copies"] == 1 for r in mixed.collect())
+    labelled = spark.createDataFrame([(i, f"{'good' if i % 2 else 'bad'} text {i}", i % 2) for i in range(80)], "doc_id bigint, text string, toxic int")
+    fitted = toxicity.fit_toxicity(toxicity.with_features(labelled, frozenset()).join(labelled.select("doc_id", "toxic"), "doc_id"), frozenset())
+    assert fitted.trees is not None
+    assert set(numbers(toxicity.drop_toxic(docs, fitted, threshold=1.1))) == set(range(len(rows)))
+
+
+def test_length_does_not_decide_what_enters_the_mix():
+    lengths = list(range(20, 520))
+    taken = mixing.fit_budget(lengths, [1] * 500, sum(lengths) // 3)
+    for part in range(0, 500, 100):
+        assert 22 <= sum(taken[part:part + 100]) <= 45
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     sizes = [docs.count()]
