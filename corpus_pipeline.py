@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claustro.llm import decontamination, mixing, quality, simhash, toxicity
-from claustro.llm.common import sized, stored, table, without
+from claustro.llm.common import numbered, sized, stored, table, without
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,9 +31,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    found = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    return without(docs, stored(found.where("doc_id != component_id").select("doc_id"), "near-duplicates"), "doc_id")
+    """Keep one document of each near-duplicate group."""
+    rows = numbered(docs)
+    found = simhash.near_duplicates(rows.select("row", "document.text"), shingle_words=3, max_distance=2, key="row")
+    return without(rows, stored(found.where("row != component_id").select("row"), "near-duplicates"), "row").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,11 +45,18 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of the mix, each with its number of copies and the figures behind it.
 
-    Ids can be null or repeat, so the rows are numbered; the numbers are stored to stay the same when read again.
+    A figure whose name the documents have already gets `mix_` before its own.
     """
-    rows = stored(docs.withColumn("mix_row", F.monotonically_increasing_id()), "rows-to-mix")
-    mix = stored(mixing.mix_sources(rows, weights=(5, 2, 1), most_repeats=3, row="mix_row").where("copies > 0"), "mix")
-    return rows.join(sized(mix), "mix_row").drop("mix_row")
+    rows = numbered(docs)
+    mix = mixing.mix_sources(rows.select("row", "document.doc_id", "document.text", "document.source"), weights=(5, 2, 1),
+                             most_repeats=3, row="row")
+    mix = stored(mix.where("copies > 0"), "mix")
+    names = {}
+    for figure in mix.columns[1:]:
+        names[figure] = figure
+        while names[figure] in docs.columns:
+            names[figure] = f"mix_{names[figure]}"
+    return rows.join(sized(mix), "row").select("document.*", *(F.col(figure).alias(name) for figure, name in names.items()))
 
 
 STAGES = [
