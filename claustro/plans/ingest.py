@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claustro import schemas
 from claustro.functions.expr import is_blank
-from claustro.operators import documents, ingest, maintain, summary, validate
+from claustro.operators import documents, ingest, maintain, replace, summary, validate
 from claustro.session import new_output_dir, stored
 from claustro.sources import sinks
 from claustro.sources.live import LiveTables
@@ -198,20 +198,47 @@ def ingest_submissions_job(spark, folder, out_root: str | None = None, now=None,
 
 
 def refresh_summary_job(spark, folder, out_root: str | None = None, now=None):
-    """Ingest pending submissions into live tables, then write the summary over all four."""
+    """Ingest pending submissions into live tables, then write the summary over all four.
+
+    Where the live tables hold an earlier summary and have only been added to
+    since, its rows still hold: only the new records are summarised.
+    """
     out_root = out_root or new_output_dir(spark, "live")
     ingest_submissions_job(spark, folder, out_root, now)
     live = LiveTables(spark, out_root, folder)
 
     def summarise(t: dict[str, DataFrame], path: str) -> None:
-        summary.university_summary(t["annual_records"], t["universities"], t["research_units"],
-                                   t["research_projects"]).write.parquet(f"{path}/university_summary")
+        earlier = [step for step in live.steps() if step.name == "summary"]
+        added = live.added_since(earlier[-1]) if earlier else None
+        new = added or t
+        rows = summary.university_summary(new["annual_records"], t["universities"], new["research_units"], new["research_projects"])
+        if added:
+            rows = spark.read.parquet(f"{earlier[-1].path}/university_summary").unionByName(rows)
+        rows.write.parquet(f"{path}/university_summary")
 
     return spark.read.parquet(f"{live.step(uuid.uuid4().hex, 'summary', summarise)}/university_summary").drop(
         "rei_id", "rei_total_personal_academico", "rei_total_personal_phd", "rei_pct_presupuesto_inv"
     )
 
 
+def replace_reports_job(spark, folder, out_root: str | None = None, now=None, run: str | None = None):
+    """Let corrected reports replace stored ones in live tables; one row per replaced record.
+
+    The three tables are written in one step, so a report is replaced whole or not at all.
+    """
+    live = LiveTables(spark, out_root or new_output_dir(spark, "live"), folder)
+    now_col = F.lit(now or dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
+
+    def corrected(t: dict[str, DataFrame], path: str) -> None:
+        docs = _docs(spark, folder)
+        updated, report = replace.replace_reports(docs, ingest.classify(docs, t["universities"], t["annual_records"]), t, now_col)
+        for name, df in updated.items():
+            sinks.write_table(name, df, f"{path}/whole/{name}", updated["annual_records"])
+        report.write.parquet(f"{path}/replaced")
+
+    return spark.read.parquet(f"{live.step(run or uuid.uuid4().hex, 'replacements', corrected)}/replaced")
+
+
 def update_database_job(spark, folder, out_root: str | None = None, now=None, run: str | None = None):
     """Nightly run on live tables; returns one row per record that they hold afterwards.
 

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claustro.operators import audit, overviews, reports, retrieve, search, summary
+from claustro.operators import audit, history, overviews, reports, retrieve, search, summary
 from claustro.sources.tables import read_input, read_stored, read_tables
 
 
@@ -207,3 +207,22 @@ def check_foreign_keys_job(spark, folder):
 def staff_overallocation_job(spark, folder):
     _, rec, uni, _ = _t(spark, folder)
     return audit.staff_overallocation(rec, uni)
+
+
+def record_versions_job(spark, folder):
+    return history.record_versions(_tables(spark, folder)["annual_records"], read_input(spark, folder, "record_changes"))
+
+
+def unit_register_job(spark, folder):
+    cat, rec, uni, _ = _t(spark, folder)
+    return history.unit_register(cat, rec, uni)
+
+
+def funding_calendar_job(spark, folder):
+    cat, rec, _, pry = _t(spark, folder)
+    return history.funding_calendar(cat, rec, pry)
+
+
+def suspicious_figures_job(spark, folder, factor=10):
+    cat, rec, _, _ = _t(spark, folder)
+    return history.suspicious_figures(cat, rec, factor)

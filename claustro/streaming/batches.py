@@ -9,11 +9,12 @@ before N" is a partition filter.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from claustro.sources import files
+
 BATCH = "batch_id"
 
 
@@ -26,10 +27,18 @@ def read_batches(spark: SparkSession, root: str, name: str, schema: StructType,
     """Rows of output `name` of every batch (or of batches before `before`),
     with the batch_id column."""
     full = StructType(schema.fields + [StructField(BATCH, LongType())])
-    try:
-        df = spark.read.schema(full).parquet(f"{root.rstrip('/')}/{name}")
-    except AnalysisException:
+    if not files.exists(spark, f"{root.rstrip('/')}/{name}"):
         return spark.createDataFrame([], full)
+    df = spark.read.schema(full).parquet(f"{root.rstrip('/')}/{name}")
     if before is not None:
         df = df.where(F.col(BATCH) < F.lit(before))
     return df
+
+
+def read_last_batch(spark: SparkSession, root: str, name: str, schema: StructType, before: int) -> DataFrame:
+    """Rows of output `name` of the newest batch before `before` that wrote it; no other batch is read."""
+    found = [int(folder.removeprefix(f"{BATCH}=")) for folder in files.names(spark, f"{root.rstrip('/')}/{name}")
+             if folder.startswith(f"{BATCH}=")]
+    earlier = [number for number in found if number < before]
+    return (spark.read.schema(schema).parquet(batch_path(root, name, max(earlier))) if earlier
+            else spark.createDataFrame([], schema))

@@ -4,8 +4,10 @@ Changes may arrive in any order, late ones included. The merge keeps, as
 state, the winning change per record and column (latest changed_at, then
 highest change_id) among the valid changes seen so far; because "winner" is
 an order-free maximum, merging a late change can never overwrite a newer
-one, and a repeated change changes nothing. Each batch writes the new state
-and the updated rows of the records it touched under its own batch folder.
+one, and a repeated change changes nothing. Each batch reads the state that
+the batch before it left, and writes the new state and the updated rows of the
+records it touched under its own batch folder. What a batch reads grows with
+the records that have changed, not with the number of batches.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claustro import schemas
 from claustro.operators import maintain
-from claustro.streaming.batches import BATCH, batch_path, read_batches
+from claustro.streaming.batches import BATCH, batch_path, read_batches, read_last_batch
 
 
 def _winners(valid: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def start_changes_stream(spark: SparkSession, source: str, records: DataFrame, o
         valid = classified.where(F.col("reason").isNull())
         new = valid.select("rei_id", "column_name", "change_id", "changed_at", "new_value", "reason", "typed")
         state_schema = new.schema
-        prior = read_batches(session, out_root, "state", state_schema, before=batch_id).drop(BATCH)
+        prior = read_last_batch(session, out_root, "state", state_schema, before=batch_id)
         state = _winners(prior.unionByName(new))
         state.write.mode("overwrite").parquet(batch_path(out_root, "state", batch_id))
         touched = new.select("rei_id").distinct()

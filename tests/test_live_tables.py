@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from claustro import schemas
-from claustro.operators import audit, maintain, restore
+from claustro.operators import audit, maintain, restore, summary
 from claustro.plans import ingest, maintenance
 from claustro.sources import sinks
 from claustro.sources.live import LiveTables
@@ -64,6 +64,27 @@ def test_update_database_is_resumed_and_repeated(spark, sf0001, tmp_path, monkey
     assert not deleted & {row[0] for row in after["annual_records"]}
 
 
+def test_later_summaries_add_the_new_records_only(spark, sf0001, tmp_path):
+    live, submissions = str(tmp_path / "live"), spark.read.parquet(f"{sf0001}/submissions.parquet")
+    for part in (0, 1):
+        folder = tmp_path / f"part{part}"
+        folder.mkdir()
+        for name in schemas.STORED_TABLES:
+            (folder / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
+        submissions.where(f"submission_seq % 2 = {part}").write.parquet(f"{folder}/submissions.parquet")
+        rows = Counter(map(tuple, ingest.refresh_summary_job(spark, str(folder), live).collect()))
+        t = LiveTables(spark, live, sf0001).tables()
+        full = summary.university_summary(t["annual_records"], t["universities"], t["research_units"], t["research_projects"])
+        assert rows == Counter(map(tuple, full.drop("rei_id", "rei_total_personal_academico", "rei_total_personal_phd",
+                                                    "rei_pct_presupuesto_inv").collect()))
+    first, second = [step for step in LiveTables(spark, live, sf0001).steps() if step.name == "summary"]
+    added = LiveTables(spark, live, sf0001).added_since(first)
+    assert 0 < added["annual_records"].count() < t["annual_records"].count()
+    assert LiveTables(spark, live, sf0001).added_since(second)["annual_records"].isEmpty()
+    ingest.update_database_job(spark, sf0001, live)
+    assert LiveTables(spark, live, sf0001).added_since(second) is None
+
+
 def test_a_step_that_died_is_not_read(spark, sf0001, tmp_path):
     live = LiveTables(spark, str(tmp_path / "live"), sf0001)
     before = live.tables()["universities"].count()
