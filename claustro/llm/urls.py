@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A rule list goes to every task, so its length is bounded.
-MOST_RULES = 1_000_000
+# Rules that are sent to every task at once; longer lists take several sweeps.
+RULES_AT_ONCE = 1_000_000
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -68,19 +68,26 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow",
     different verdicts: the last by name. Nothing is shuffled: every task
     sweeps its own URLs against the sorted rules.
     """
-    if len(rules) > MOST_RULES:
-        raise ValueError(f"{len(rules)} rules; at most {MOST_RULES} are sent to every task")
+    host, path = url_parts(url)
+    blocks = [rules[at:at + RULES_AT_ONCE] for at in range(0, len(rules), RULES_AT_ONCE)] or [[]]
+    found = [_judged(pages.sparkSession, block)("host", "path") for block in blocks]
+    # Compared by length first, as within a block.
+    best = found[0] if len(found) == 1 else F.greatest(*found)
+    return (pages.select(key, host.alias("host"), path.alias("path")).withColumn("found", best)
+            .select(key, "host", "path", F.concat("found.rule_host", "found.rule_path").alias("rule"),
+                    F.coalesce("found.verdict", F.lit(default)).alias("verdict")))
+
+
+def _judged(spark: SparkSession, rules: Sequence[Rule]):
+    """A function of host and path columns: the longest fitting rule of a list, all fields null if there is none."""
     by_key: dict[str, list[tuple]] = {}
     for rule in rules:
         by_key.setdefault(host_key(rule.host.lower()), []).append(tuple(rule))
-    shared = pages.sparkSession.sparkContext.broadcast(sorted(by_key.items()))
+    shared = spark.sparkContext.broadcast(sorted(by_key.items()))
 
-    @F.pandas_udf("rule string, verdict string")
+    @F.pandas_udf("length int, verdict string, rule_host string, rule_path string")
     def judged(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
-        found = sweep(hosts, paths, shared.value)
-        return pd.DataFrame({"rule": [r and r[1] + r[2] for r in found],
-                             "verdict": [r[0] if r else default for r in found]}, dtype="object")
+        found = [(len(r[1]) + len(r[2]), *r) if r else (None,) * 4 for r in sweep(hosts, paths, shared.value)]
+        return pd.DataFrame(found, columns=["length", "verdict", "rule_host", "rule_path"], dtype="object")
 
-    host, path = url_parts(url)
-    return (pages.select(key, host.alias("host"), path.alias("path"))
-            .withColumn("found", judged("host", "path")).select(key, "host", "path", "found.*"))
+    return judged

@@ -106,7 +106,9 @@ def test_pages_read_again_keep_repeated_and_null_keys(spark):
     assert sorted((r["page_id"] or 0, r["text"]) for r in found) == [(k, "Short.") for k in (0, 0, 1, 1, 2, 2)]
 
 
-def test_longest_fitting_rule_decides(spark):
+@pytest.mark.parametrize("at_once", [1_000_000, 1])
+def test_longest_fitting_rule_decides(spark, monkeypatch, at_once):
+    monkeypatch.setattr(urls, "RULES_AT_ONCE", at_once)
     rules = [urls.Rule("block", "net"), urls.Rule("allow", "example.net", "/en/"), urls.Rule("block", "a.example.net", "/en/x")]
     cases = {"http://NET/": "net/", "http://x.net/a?b": "net/", "http://xnet/": None, "http://example.net/en/1": "example.net/en/",
              "http://b.example.net/en/": "example.net/en/", "http://a.example.net/en/xy": "a.example.net/en/x",
