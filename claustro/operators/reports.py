@@ -134,9 +134,7 @@ def _sides(requests, universities, records, sides):
 
 def _pairs(requests, universities, records, sides):
     """Request sides that have a record."""
-    if sides is None:
-        return retrieve.select_pairs(requests, universities, records)
-    return sides.where(F.col("rei_id").isNotNull()).select("request_id", "side", "siglas", "anio", "rei_id")
+    return _sides(requests, universities, records, sides).where(F.col("rei_id").isNotNull())
 
 
 def _requested(sides: DataFrame) -> DataFrame:
@@ -158,7 +156,7 @@ def _side_kpis(requests, universities, records, units, projects, sides=None) ->
     ids = _requested(sides)
     kpis = summary.record_kpis(_only(records, "rei_id", ids), _only(units, "uni_rei_id", ids),
                                _only(projects, "pry_rei_id", ids))
-    return sides.join(kpis, "rei_id", "left")
+    return retrieve.join_sides(sides, kpis, "left")
 
 
 def compare_universities(requests, universities, records, units, projects, sides=None) -> DataFrame:
@@ -206,7 +204,7 @@ def combined_units(requests, universities, records, units, sides=None) -> DataFr
     most two records, so the window's groups stay record-sized.
     """
     pairs = _pairs(requests, universities, records, sides)
-    joined = pairs.join(units, F.col("rei_id") == F.col("uni_rei_id"), "inner")
+    joined = retrieve.join_sides(pairs, units.withColumnRenamed("uni_rei_id", "rei_id"))
     w = Window.partitionBy("request_id").orderBy(F.col("side"), F.col("uni_id"))
     return joined.select(
         "request_id",
@@ -300,7 +298,7 @@ def _top_candidates(projects: DataFrame, k: int) -> DataFrame:
 def _top_projects_detail(requests, universities, records, projects, k: int = 5, sides=None) -> DataFrame:
     pairs = _pairs(requests, universities, records, sides)
     candidates = _top_candidates(_only(projects, "pry_rei_id", _requested(pairs)), k)
-    joined = pairs.join(candidates, "rei_id", "inner")
+    joined = retrieve.join_sides(pairs, candidates)
     w = Window.partitionBy("request_id").orderBy(*_top_order(True))
     return (
         joined.withColumn("rank", F.row_number().over(w))
@@ -316,6 +314,7 @@ def _top_projects_detail(requests, universities, records, projects, k: int = 5,
             "amount",
             "pry_titulo",
             "pry_estado",
+            *(["parts"] if "parts" in joined.columns else []),
         )
     )
 
@@ -334,7 +333,7 @@ def format_report(requests, universities, records, projects, k: int = 5, sides=N
     names = records.select("rei_id", "rei_cat_id").join(
         universities.select("cat_id", "cat_nombre_oficial"), F.col("rei_cat_id") == F.col("cat_id"), "inner"
     )
-    joined = top.join(names, "rei_id", "left")
+    joined = retrieve.join_sides(top, names, "left")
     return joined.select(
         "request_id",
         "rank",
@@ -356,7 +355,7 @@ def compare_staff_distribution(requests, universities, records, sides=None) -> D
         "rei_total_personal_contratado_inv",
         "rei_total_personal_apoyo",
     )
-    joined = sides.join(staff, "rei_id", "left")
+    joined = retrieve.join_sides(sides, staff, "left")
     values = _staff_values(
         _zero("rei_total_personal_phd"),
         _zero("rei_total_personal_academico"),
@@ -390,7 +389,7 @@ def summary_lookup(requests, universities, records, units, projects, sides=None)
     ids = _requested(pairs)
     summ = summary.university_summary(_only(records, "rei_id", ids), universities,
                                       _only(units, "uni_rei_id", ids), _only(projects, "pry_rei_id", ids))
-    return pairs.join(summ, "rei_id", "inner").select(
+    return retrieve.join_sides(pairs, summ).select(
         "request_id",
         "side",
         "rei_id",

@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claustro.functions.ordering import with_position
+from claustro.functions.skew import spread_join, with_parts
+from claustro.session import stored
 
 DEFAULT_YEAR = 2025
+# Request sides for one record that a single task joins.
+SIDES_PER_TASK = 1_000_000
 
 
 def active_universities(universities: DataFrame) -> DataFrame:
@@ -95,17 +99,34 @@ def request_sides(requests: DataFrame, universities: DataFrame) -> DataFrame:
     ).select("request_id", "s.side", "s.siglas", "anio")
 
 
-def resolve_sides(requests: DataFrame, universities: DataFrame, records: DataFrame) -> DataFrame:
-    """Every requested side with its record id, null when it has none."""
+def resolve_sides(requests: DataFrame, universities: DataFrame, records: DataFrame,
+                  sides_per_task: int = SIDES_PER_TASK) -> DataFrame:
+    """Every requested side with its record id, null when it has none.
+
+    Where there are more sides than one task takes, they are stored and get a
+    column `parts`, by which join_sides spreads the sides of a popular record.
+    """
     latest = latest_record(records, universities).select(
         F.col("cat_siglas").alias("siglas"), "anio", "rei_id"
     )
-    return request_sides(requests, universities).join(latest, ["siglas", "anio"], "left")
+    sides = request_sides(requests, universities)
+    if 2 * requests.count() <= sides_per_task:
+        return sides.join(latest, ["siglas", "anio"], "left")
+    sides = with_parts(stored(sides, "request-sides"), ["siglas", "anio"], sides_per_task)
+    return stored(spread_join(sides, latest, ["siglas", "anio"], ["request_id", "side"], "left"), "resolved-sides")
+
+
+def join_sides(sides: DataFrame, per_record: DataFrame, how: str = "inner") -> DataFrame:
+    """Sides from resolve_sides with rows that carry their record's rei_id."""
+    if "parts" not in sides.columns:
+        return sides.join(per_record, "rei_id", how)
+    return spread_join(sides, per_record, ["rei_id"], ["request_id", "side"], how)
 
 
-def select_pairs(requests: DataFrame, universities: DataFrame, records: DataFrame) -> DataFrame:
+def select_pairs(requests: DataFrame, universities: DataFrame, records: DataFrame,
+                 sides_per_task: int = SIDES_PER_TASK) -> DataFrame:
     """Requested sides that have a record: (request_id, side, siglas, anio, rei_id)."""
-    return resolve_sides(requests, universities, records).where(F.col("rei_id").isNotNull()).select(
+    return resolve_sides(requests, universities, records, sides_per_task).where(F.col("rei_id").isNotNull()).select(
         "request_id", "side", "siglas", "anio", "rei_id"
     )
 
