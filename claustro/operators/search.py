@@ -1,23 +1,23 @@
 """Substring search over the research units, for many logged searches at once.
 
 Comparing every search with every unit would be a cross product whose size
-is searches x units. Instead the work is driven by n-grams (substrings of a
-few characters):
+is searches x units. Instead the texts are cut into the substrings that some
+search could equal, and these are looked up:
 
 * unit texts (acronym, name, fields, area joined by single spaces, lower
   case) are grouped, so a repeated text is matched once and weighted by its
   number of units;
-* a query of at most 3 characters occurs in a text exactly when it is one
-  of the text's distinct 1-, 2- or 3-grams: its count is an equi-join on the
-  gram and a sum, with no verification;
-* a longer query can only occur in texts that contain its rarest 3-gram:
-  those texts are its candidates, and an exact substring test on them gives
-  the count.
-
-Text n-grams are kept only when some query uses them (a semi-join against
-the queries' own grams) before anything is shuffled, so the shuffled data
-grows with what is searched for, not with every gram of every text. Every
-step is an equi-join or a map-side-combined aggregation.
+* a query of at most 3 characters is looked up among the text's distinct
+  substrings of 1, 2 and 3 characters;
+* for a longer query, what matters is where a text holds the first 3
+  characters of some query. At each such place one substring is cut for every
+  length that queries with this beginning have, and looked up.
+
+Each text is read once for all searches, and the rows made from it depend on
+its length and on the lengths of the queries, not on how many queries there
+are. Queries of more than 64 characters are looked up by their first 64 and
+then compared in full. Every step is an equi-join or a map-side-combined
+aggregation.
 """
 
 from __future__ import annotations
@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claustro.functions.expr import unicode_trim
-from claustro.session import shared_dir
+from claustro.session import stored
 
 GRAM = 3
+WINDOW = 64
 
 
 def unit_texts(units: DataFrame, records: DataFrame, universities: DataFrame) -> DataFrame:
@@ -50,9 +51,7 @@ def unit_texts(units: DataFrame, records: DataFrame, universities: DataFrame) ->
               ("cat_siglas", "uni_nombre", "uni_campos_conocimiento", "uni_area_cobertura")]
         )
     )
-    return joined.groupBy(text.alias("text")).agg(F.count(F.lit(1)).alias("n_units")).withColumn(
-        "text_id", F.xxhash64("text")
-    )
+    return joined.groupBy(text.alias("text")).agg(F.count(F.lit(1)).alias("n_units"))
 
 
 def _grams(col, k: int):
@@ -64,50 +63,34 @@ def _grams(col, k: int):
     return F.array_distinct(F.regexp_extract_all(col, F.lit(f"(?s)(?=(.{{{k}}}))"), F.lit(1)))
 
 
-def search_counts(queries: DataFrame, texts: DataFrame) -> DataFrame:
-    """(q, n_matches) for each distinct normalised query q (null for blank)."""
-    total = texts.agg(F.sum("n_units").alias("n")).select(F.coalesce("n", F.lit(0)).cast("bigint")).scalar()
-    blank = queries.where(F.col("q").isNull()).select("q", total.alias("n_matches"))
+def _long_matches(long: DataFrame, texts: DataFrame) -> DataFrame:
+    """(q, text_id, n_units) for every query of more than 3 characters and text that holds it."""
+    asked = long.select("q", F.substring("q", 1, GRAM).alias("start"), F.least(F.length("q"), F.lit(WINDOW)).alias("length"))
+    # Stored, so that their size is known and few of them spare the windows a shuffle.
+    lengths = stored(asked.groupBy("start").agg(F.collect_set("length").alias("lengths")), "search-lengths")
+    windows = texts.select("text_id", "n_units", F.explode(
+        F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{GRAM},{WINDOW}}}))"), F.lit(1))).alias("window"))
+    # A window near the end of its text can be shorter than a query; then what is cut is no match.
+    cut = (windows.withColumn("start", F.substring("window", 1, GRAM)).join(lengths, "start")
+           .select("text_id", "n_units", F.explode("lengths").alias("length"), "window")
+           .select("text_id", "n_units", F.expr("substring(window, 1, length)").alias("head")))
+    found = stored(cut.join(asked.select("q", F.substring("q", 1, WINDOW).alias("head")), "head")
+                   .select("q", "text_id", "n_units").distinct(), "search-matches")
+    compared = (found.where(F.length("q") > WINDOW).join(texts.select("text_id", "text"), "text_id")
+                .where(F.contains("text", "q")).select("q", "text_id", "n_units"))
+    return found.where(F.length("q") <= WINDOW).unionByName(compared)
 
-    # Short queries: a text matches when q is one of its 1-, 2- or 3-grams.
-    short = queries.where(F.col("q").isNotNull() & (F.length("q") <= GRAM))
-    # Gram lengths actually asked for (at most three values): texts are cut
-    # only into those.
-    lengths = sorted(r[0] for r in short.select(F.length("q")).distinct().collect())
-    all_grams = F.array().cast("array<string>")
-    for k in lengths:
-        all_grams = F.array_union(all_grams, _grams(F.col("text"), k))
-    short_hits = (
-        texts.select("n_units", F.explode(all_grams).alias("q"))
-        .join(short, "q", "left_semi")
-        .groupBy("q").agg(F.sum("n_units").cast("bigint").alias("n_matches"))
-    )
-    short_counts = short.join(short_hits, "q", "left").select(
-        "q", F.coalesce("n_matches", F.lit(0)).cast("bigint").alias("n_matches")
-    )
 
-    # Long queries: candidates share the query's rarest 3-gram; verify exactly.
-    long = queries.where(F.length("q") > GRAM)
-    q_grams = long.select("q", F.explode(_grams(F.col("q"), GRAM)).alias("gram"))
-    text_grams = texts.select("text_id", F.explode(_grams(F.col("text"), GRAM)).alias("gram")).join(
-        q_grams.select("gram").distinct(), "gram", "left_semi"
-    )
-    freq = text_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    rarest = (
-        q_grams.join(freq, "gram", "left")
-        .groupBy("q")
-        .agg(F.min_by("gram", F.struct(F.coalesce(F.col("df"), F.lit(0)), F.col("gram"))).alias("gram"))
-    )
-    verified = (
-        rarest.join(text_grams, "gram", "inner")
-        .join(texts, "text_id", "inner")
-        .where(F.instr(F.col("text"), F.col("q")) > 0)
-        .groupBy("q").agg(F.sum("n_units").cast("bigint").alias("n_matches"))
-    )
-    long_counts = long.join(verified, "q", "left").select(
-        "q", F.coalesce("n_matches", F.lit(0)).cast("bigint").alias("n_matches")
-    )
-    return blank.unionByName(short_counts).unionByName(long_counts)
+def search_counts(queries: DataFrame, texts: DataFrame) -> DataFrame:
+    """(q, n_matches) for each distinct normalised query q (null for blank) that matches something."""
+    total = texts.agg(F.sum("n_units").cast("bigint").alias("n_matches")).scalar()
+    blank = queries.where(F.col("q").isNull()).select("q", total.alias("n_matches"))
+    pieces = F.concat(*(_grams(F.col("text"), k) for k in range(1, GRAM + 1)))
+    short = queries.where(F.length("q") <= GRAM)
+    short_matches = texts.select("n_units", F.explode(pieces).alias("q")).join(short, "q", "left_semi")
+    matches = short_matches.select("q", "n_units").unionByName(
+        _long_matches(queries.where(F.length("q") > GRAM), texts).select("q", "n_units"))
+    return blank.unionByName(matches.groupBy("q").agg(F.sum("n_units").cast("bigint").alias("n_matches")))
 
 
 def normalise_query(col):
@@ -120,11 +103,12 @@ def search_units(searches: DataFrame, units: DataFrame, records: DataFrame,
                  universities: DataFrame) -> DataFrame:
     """Per distinct search_id, the number of searchable units matching its text."""
     s = searches.dropDuplicates(["search_id"]).select("search_id", normalise_query(F.col("query_text")).alias("q"))
-    # The distinct texts feed four branches; checkpointing them (to the
-    # shared checkpoint folder) computes the three-table join once.
-    shared_dir(searches.sparkSession)
-    texts = unit_texts(units, records, universities).checkpoint()
-    counts = search_counts(s.select("q").distinct(), texts)
+    # Stored with their numbers: several steps read the texts and must see the same ones. Each text becomes
+    # many rows there, so even few texts are spread over all tasks.
+    tasks = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = unit_texts(units, records, universities).repartition(tasks, F.xxhash64("text"))
+    texts = stored(texts.withColumn("text_id", F.monotonically_increasing_id()), "unit-texts")
+    counts = search_counts(stored(s.select("q").distinct(), "searches"), texts)
     return s.join(counts, s["q"].eqNullSafe(counts["q"]), "left").select(
         "search_id", F.coalesce(F.col("n_matches"), F.lit(0)).cast("bigint").alias("n_matches")
     )
