@@ -7,6 +7,8 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from claustro.operators import maintain
 from claustro.plans import ingest as ingest_jobs
@@ -86,3 +88,40 @@ def test_registered_stream_jobs_equal_batch(spark):
     merged = {tuple(r) for r in streams.apply_changes_stream_job(spark, folder, out_root=os.path.join(out, "c")).collect()}
     applied = {tuple(r) for r in maintenance.apply_record_changes_job(spark, folder, out_root=os.path.join(out, "a")).collect()}
     assert merged == applied
+
+
+def test_a_batch_that_broke_off_after_writing_is_repeated(spark, monkeypatch):
+    """The second batch fails once its rows are written; the restarted stream neither rejects nor repeats them."""
+    folder = os.path.join(data_root(), "sf0.001")
+    table = pq.read_table(os.path.join(folder, "submissions.parquet"))
+    rows = sorted(table.to_pylist(), key=lambda r: r["submission_seq"])
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out_root = tempfile.mkdtemp(prefix="stream-out-")
+    tables = read_stored(spark, folder)
+    half = len(rows) // 2
+    _stage(rows, table.schema, landing, 0, [rows[:half], rows[half:]])
+    calls = []
+    run = ingest_stream.run_ingest
+
+    def breaks_off(*args, **kwargs):
+        found = run(*args, **kwargs)
+        found.count()
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped before the batch was committed")
+        return found
+
+    monkeypatch.setattr(ingest_stream, "run_ingest", breaks_off)
+
+    def start():
+        return ingest_stream.start_ingest_stream(spark, landing, tables, out_root, os.path.join(out_root, "_checkpoint"))
+
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    start().awaitTermination()
+    assert len(calls) == 3
+    streamed = [tuple(r) for r in ingest_stream.stream_outcomes(spark, out_root).collect()]
+    batch = [tuple(r) for r in ingest_jobs.ingest_submissions_job(spark, folder, out_root=tempfile.mkdtemp(prefix="batch-out-")).collect()]
+    assert sorted(streamed, key=str) == sorted(batch, key=str)
+    created = {r[2] for r in batch if r[1] == "created"}
+    assert sorted(r["rei_id"] for r in ingest_stream.stream_tables(spark, out_root)["annual_records"].collect()) == sorted(created)
