@@ -18,6 +18,16 @@ from claustro.sources import files
 BATCH = "batch_id"
 
 
+def stream_files(spark: SparkSession, source: str, schema: StructType, max_files: int, batch_bytes: int | None) -> DataFrame:
+    """The Parquet files under `source` as a stream, in batches of about `batch_bytes` or else of `max_files` files.
+
+    A batch costs many seconds however little it holds and looks up what came
+    before it, so a backlog of many files is best taken by size.
+    """
+    limit = ("maxBytesPerTrigger", batch_bytes) if batch_bytes else ("maxFilesPerTrigger", max_files)
+    return spark.readStream.schema(schema).option(*limit).parquet(source)
+
+
 def batch_path(root: str, name: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{name}/{BATCH}={batch_id}"
 

@@ -25,7 +25,7 @@ from claustro import schemas
 from claustro.operators import documents
 from claustro.plans.ingest import run_ingest
 from claustro.sources import sinks
-from claustro.streaming.batches import BATCH, batch_path, read_batches
+from claustro.streaming.batches import BATCH, batch_path, read_batches, stream_files
 
 OUTCOMES = StructType([
     StructField("submission_seq", LongType()),
@@ -36,18 +36,15 @@ OUTCOMES = StructType([
 
 def start_ingest_stream(spark: SparkSession, source: str, tables: dict[str, DataFrame], out_root: str,
                         checkpoint: str, max_files_per_trigger: int = 1,
-                        now: dt.datetime | None = None, available_now: bool = True) -> StreamingQuery:
+                        now: dt.datetime | None = None, available_now: bool = True,
+                        batch_bytes: int | None = None) -> StreamingQuery:
     """Start the stream over Parquet files of submissions under `source`.
 
     Outcomes and created rows go to out_root/<table>/batch_id=<n>/; progress is
     kept in `checkpoint`, from which a restarted query resumes.
     """
     now = now or dt.datetime.now().replace(microsecond=0)
-    stream = (
-        spark.readStream.schema(schemas.SUBMISSIONS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+    stream = stream_files(spark, source, schemas.SUBMISSIONS, max_files_per_trigger, batch_bytes)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

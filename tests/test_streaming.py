@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from claustro import schemas
 from claustro.operators import maintain
 from claustro.plans import ingest as ingest_jobs
+from claustro.plans import streams
 from claustro.sources.tables import read_input, read_stored
 from claustro.streaming import changes_stream, ingest_stream
 from tests.conftest import data_root
@@ -125,3 +127,23 @@ def test_a_batch_that_broke_off_after_writing_is_repeated(spark, monkeypatch):
     assert sorted(streamed, key=str) == sorted(batch, key=str)
     created = {r[2] for r in batch if r[1] == "created"}
     assert sorted(r["rei_id"] for r in ingest_stream.stream_tables(spark, out_root)["annual_records"].collect()) == sorted(created)
+
+
+def _in_many_files(source: str, name: str, target: str, parts: int = 3) -> None:
+    """A copy of a folder's stored tables, with one other table cut into several files."""
+    for stored in schemas.STORED_TABLES:
+        os.symlink(os.path.join(source, f"{stored}.parquet"), os.path.join(target, f"{stored}.parquet"))
+    table = pq.read_table(os.path.join(source, f"{name}.parquet"))
+    os.mkdir(os.path.join(target, f"{name}.parquet"))
+    step = -(-table.num_rows // parts)
+    for i in range(parts):
+        pq.write_table(table.slice(i * step, step), os.path.join(target, f"{name}.parquet", f"part-{i}.parquet"))
+
+
+def test_ingest_stream_takes_a_backlog_of_files_at_once(spark, sf0001, tmp_path):
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    _in_many_files(sf0001, "submissions", str(folder))
+    streamed = {tuple(r) for r in streams.ingest_stream_job(spark, str(folder), str(tmp_path / "out")).collect()}
+    assert streamed == {tuple(r) for r in ingest_jobs.ingest_submissions_job(spark, sf0001, str(tmp_path / "batch")).collect()}
+    assert len(list((tmp_path / "out" / "outcomes").glob("batch_id=*"))) == 1
