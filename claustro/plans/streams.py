@@ -40,6 +40,7 @@ def apply_changes_stream_job(spark: SparkSession, folder: str, out_root: str | N
     records = read_stored(spark, folder)["annual_records"]
     query = changes_stream.start_changes_stream(
         spark, _source(folder, "record_changes"), records, out_root, checkpoint=f"{out_root}/_checkpoint",
+        batch_bytes=BATCH_BYTES,
     )
     query.awaitTermination()
     return changes_stream.merged_records(spark, records, out_root)

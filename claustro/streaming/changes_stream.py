@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claustro import schemas
 from claustro.operators import maintain
-from claustro.streaming.batches import BATCH, batch_path, read_batches, read_last_batch
+from claustro.streaming.batches import BATCH, batch_path, read_batches, read_last_batch, stream_files
 
 
 def _winners(valid: DataFrame) -> DataFrame:
@@ -32,13 +32,9 @@ def _winners(valid: DataFrame) -> DataFrame:
 
 def start_changes_stream(spark: SparkSession, source: str, records: DataFrame, out_root: str,
                          checkpoint: str, max_files_per_trigger: int = 1,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, batch_bytes: int | None = None) -> StreamingQuery:
     """Start the merge over Parquet files of record changes under `source`."""
-    stream = (
-        spark.readStream.schema(schemas.RECORD_CHANGES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+    stream = stream_files(spark, source, schemas.RECORD_CHANGES, max_files_per_trigger, batch_bytes)
     state_schema = None
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -147,3 +147,13 @@ def test_ingest_stream_takes_a_backlog_of_files_at_once(spark, sf0001, tmp_path)
     streamed = {tuple(r) for r in streams.ingest_stream_job(spark, str(folder), str(tmp_path / "out")).collect()}
     assert streamed == {tuple(r) for r in ingest_jobs.ingest_submissions_job(spark, sf0001, str(tmp_path / "batch")).collect()}
     assert len(list((tmp_path / "out" / "outcomes").glob("batch_id=*"))) == 1
+
+
+def test_changes_stream_takes_a_backlog_of_files_at_once(spark, sf0001, tmp_path):
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    _in_many_files(sf0001, "record_changes", str(folder))
+    streamed = {tuple(r) for r in streams.apply_changes_stream_job(spark, str(folder), str(tmp_path / "out")).collect()}
+    expected, _ = maintain.apply_record_changes(read_stored(spark, sf0001)["annual_records"], read_input(spark, sf0001, "record_changes"))
+    assert streamed == {tuple(r) for r in expected.collect()}
+    assert len(list((tmp_path / "out" / "state").glob("batch_id=*"))) == 1
