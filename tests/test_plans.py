@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from claustro.operators import retrieve
+from claustro.operators import documents, retrieve
 from claustro.plans import reporting
 from claustro.sources.tables import read_stored
 from tests.conftest import data_root
@@ -67,3 +67,17 @@ def test_positions_are_gapless_with_all_columns(spark):
     placed = with_position(rows, [F.col("key"), F.col("id")], partitions=16)
     found = placed.agg(F.count("filler"), F.countDistinct("position"), F.min("position"), F.max("position")).first()
     assert tuple(found) == (60_000, 60_000, 1, 60_000)
+
+
+def test_each_date_of_a_submission_is_read_once(spark):
+    """A document holds many leaves, so what is evaluated twice for each costs as much as reading the payload."""
+    raw = spark.createDataFrame([(1, "{}")], "submission_seq bigint, payload string")
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "100000")
+    try:
+        docs = documents.parse_submission_documents(raw, materialize=False)
+        plan = docs._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", shown)
+    # The cut-off date, and the start and end of the projects in both lists.
+    assert plan.lower().count("gettimestamp(") == 5
